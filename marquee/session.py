@@ -14,7 +14,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     keep their progress under this folder, so they survive lost executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: iterative and stateful jobs need a "

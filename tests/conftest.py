@@ -24,7 +24,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marquee-ckpt-"))
+    sc = session.sparkContext
+    if not sc.getConf().get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-ckpt-"))
     yield session
     session.stop()
