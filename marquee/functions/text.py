@@ -3,37 +3,59 @@
 Unicode NFKC normalization and full case folding (``ß`` -> ``ss``) have no
 built-in Spark equivalent, so they run as Arrow-batched pandas UDFs: one Python
 call per batch of thousands of rows, never per row.
+
+The UDF bodies are built inside factory functions so that they are shipped to
+the Python workers by value and need nothing but the standard library there.
 """
 
 import re
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-_WORD = re.compile(r"[^\W_]+")
-_SPACE = re.compile(r"\s+")
-
 
 def fold(text: str) -> str:
     """NFKC-normalize then fully case-fold one string."""
     return unicodedata.normalize("NFKC", text).casefold()
 
 
-@F.pandas_udf(StringType())
-def folded(s: pd.Series) -> pd.Series:
-    """NFKC + full case folding; NULL stays NULL."""
-    return s.map(lambda x: None if x is None else fold(x))
+def _folded_udf():
+    import unicodedata as ud
+
+    def run(s):
+        return s.map(lambda x: None if x is None else ud.normalize("NFKC", x).casefold())
+
+    return F.pandas_udf(run, StringType())
+
+
+def _normalized_name_udf():
+    import re as _re
+    import unicodedata as ud
+    space = _re.compile(r"\s+")
+
+    def run(s):
+        return s.map(lambda x: None if x is None else space.sub(" ", ud.normalize("NFKC", x).casefold()).strip())
+
+    return F.pandas_udf(run, StringType())
+
+
+def _word_set_udf():
+    import re as _re
+    import unicodedata as ud
+    word = _re.compile(r"[^\W_]+")
+
+    def run(s):
+        return s.map(lambda x: None if x is None else sorted(set(word.findall(ud.normalize("NFKC", x).casefold()))))
 
+    return F.pandas_udf(run, ArrayType(StringType()))
 
-@F.pandas_udf(StringType())
-def normalized_name(s: pd.Series) -> pd.Series:
-    """NFKC + case folding, trimmed, each run of white space collapsed to one space."""
-    return s.map(lambda x: None if x is None else _SPACE.sub(" ", fold(x)).strip())
 
+# NFKC + full case folding; NULL stays NULL.
+folded = _folded_udf()
+# NFKC + case folding, trimmed, each run of white space collapsed to one space.
+normalized_name = _normalized_name_udf()
+# Distinct, sorted words (maximal runs of letters and digits) of the folded text.
+word_set = _word_set_udf()
 
-@F.pandas_udf(ArrayType(StringType()))
-def word_set(s: pd.Series) -> pd.Series:
-    """Distinct, sorted words (maximal runs of letters and digits) of the folded text."""
-    return s.map(lambda x: None if x is None else sorted(set(_WORD.findall(fold(x)))))
+WORD_PATTERN = re.compile(r"[^\W_]+")

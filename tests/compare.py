@@ -1,5 +1,6 @@
 """Compare a Spark result with DuckDB over the same Parquet tables."""
 
+import datetime
 import math
 
 import duckdb
@@ -19,6 +20,8 @@ def duck(tables_dir: str, sql: str):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
