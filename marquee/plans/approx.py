@@ -29,7 +29,8 @@ def approx_vote_quantiles_by_genre(title_basics: DataFrame, title_ratings: DataF
     """Per genre token: exact row count, approximate median and 90th percentile of votes.
 
     ``percentile_approx`` returns values present in the data with rank error
-    at most n/accuracy (1/10000 of n by default, well inside 1% of n).
+    at most n/accuracy (1/10000 of n by default, well inside 1% of n): the
+    ranks the returned value occupies overlap q*n +- 0.01*n.
     """
     rows = explode_tokens(
         title_basics.select("tconst", "genres").join(
