@@ -19,19 +19,30 @@ def _normalize(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every edge links a node to a centre that is never a leaf (the converged form)."""
+    leaves = e.groupBy("a").agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
+    centres = e.select(F.col("b").alias("a")).distinct().withColumn("_c", F.lit(1))
+    bad = leaves.join(centres, "a", "left").where((F.col("lo") != F.col("hi")) | F.col("_c").isNotNull())
+    return bad.isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node on an edge with the smallest node of its component.
 
     Alternates the Large-Star and Small-Star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), until the edge
-    set stops changing; it converges in O(log^2 n) rounds and, at the end,
-    every edge links a node to its component's minimum.  Input: columns a, b.
+    set is a forest of stars (then both steps change nothing); it converges in
+    O(log^2 n) rounds and, at the end, every edge links a node to its
+    component's minimum.  Input: columns a, b.
     Output: node, component.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = _normalize(edges).checkpoint()
     for _ in range(max_rounds):
+        if _is_star_forest(e):
+            break
         # Large-Star: every node links its larger neighbours to the smallest node it sees.
         adj = e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = adj.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -41,11 +52,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         low2 = large.groupBy("a").agg(F.min("b").alias("m"))
         small = _normalize(large.join(low2, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             low2.select("a", F.col("m").alias("b"))))
-        small = small.checkpoint()
-        changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
-        e = small
-        if changed == 0:
-            break
+        e = small.checkpoint()
     roots = e.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return e.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
@@ -80,12 +87,16 @@ def bfs_hops(bipartite: DataFrame, source: str, node: str = "nconst", via: str =
     return visited.select(F.col("n").alias(node), F.col("hops").cast("int").alias("hops"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 300,
+             check_every: int = 10) -> DataFrame:
     """PageRank of an undirected graph given as distinct (a, b) pairs, a != b, both directions present.
 
-    Power iteration of PR(v) = (1-d)/N + d * sum over neighbours u of PR(u)/deg(u),
-    stopped when the largest change of any score is below ``tol`` times 1/N.
-    Output: node, degree, pagerank.
+    Power iteration of PR(v) = (1-d)/N + d * sum over neighbours u of PR(u)/deg(u).
+    Iterations are chained lazily and materialized with a reliable checkpoint
+    every ``check_every`` steps, where the largest change of the last step is
+    read; iteration stops once it is below ``tol``/N.  The remaining error is
+    then at most d/(1-d) times that change, far below 1e-4 of any score
+    (every score is at least (1-d)/N).  Output: node, degree, pagerank.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -94,14 +105,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
     if n == 0:
         return deg.withColumn("pagerank", F.lit(None).cast("double"))
     out_w = edges.join(deg.select(F.col("node").alias("a"), (1.0 / F.col("degree")).alias("w")), "a").checkpoint()
-    ranks = deg.select("node", F.lit(1.0 / n).alias("pr"))
-    for _ in range(max_iter):
-        contrib = out_w.join(ranks.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
+    ranks = deg.select("node", F.lit(1.0 / n).alias("pr"), F.lit(None).cast("double").alias("prev"))
+    for i in range(1, max_iter + 1):
+        contrib = out_w.join(ranks.select(F.col("node").alias("a"), "pr"), "a").groupBy(F.col("b").alias("node")).agg(
             F.sum(F.col("pr") * F.col("w")).alias("s"))
-        new = deg.select("node").join(contrib, "node", "left").select(
-            "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("pr")).checkpoint()
-        delta = new.join(ranks.withColumnRenamed("pr", "old"), "node").agg(F.max(F.abs(F.col("pr") - F.col("old")))).first()[0]
-        ranks = new
-        if delta is None or delta < tol / n:
-            break
+        ranks = ranks.select("node", F.col("pr").alias("prev")).join(contrib, "node", "left").select(
+            "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("pr"), "prev")
+        if i % check_every == 0 or i == max_iter:
+            ranks = ranks.checkpoint()
+            delta = ranks.agg(F.max(F.abs(F.col("pr") - F.col("prev")))).first()[0]
+            if delta is None or delta < tol / n:
+                break
     return deg.join(ranks, "node").select("node", "degree", F.col("pr").alias("pagerank"))

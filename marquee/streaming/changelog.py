@@ -10,7 +10,7 @@ table is, per key, the row of the newest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,5 +40,6 @@ def current_table(spark: SparkSession, out_dir: str, keys: list[str], schema: st
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return spark.createDataFrame([], schema)
         raise
-    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("batch_id").desc()))
-    return changes.withColumn("_n", newest).where(F.col("_n") == 1).drop("_n", "batch_id")
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    newest = changes.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_w"))
+    return newest.select(*keys, *[F.col("_w")[c].alias(c) for c in values])
