@@ -1,8 +1,8 @@
 """Graph algorithms over DataFrames: connected components, breadth-first search, PageRank.
 
-Iterative jobs cut their lineage with ``DataFrame.checkpoint()`` into the
-cluster's shared checkpoint folder every round, so a lost executor only
-recomputes the current round and plans stay small.
+Iterative jobs cut their lineage every round with a reliable
+``DataFrame.checkpoint()`` into the cluster's shared checkpoint folder, so a
+lost executor only recomputes the current round and plans stay small.
 """
 
 from __future__ import annotations
@@ -37,8 +37,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     component's minimum.  Input: columns a, b.
     Output: node, component.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     e = _normalize(edges).checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(e):
@@ -65,25 +64,32 @@ def bfs_hops(bipartite: DataFrame, source: str, node: str = "nconst", via: str =
     node, so the total work is linear in the input and no node pairs are built.
     Output: node, hops (source has 0).  A source absent from the input gives no rows.
     """
-    spark = bipartite.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(bipartite.sparkSession)
     links = bipartite.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
-    visited = links.where(F.col("n") == source).select("n").distinct().withColumn("hops", F.lit(0)).checkpoint()
-    if visited.isEmpty():
-        return visited.select(F.col("n").alias(node), "hops")
-    frontier, seen_via, hop = visited.select("n"), None, 0
+    start = links.where(F.col("n") == source).select("n").distinct().withColumn("hops", F.lit(0)).checkpoint()
+    if start.isEmpty():
+        return start.select(F.col("n").alias(node), "hops")
+    # Visited nodes and via values are kept as one checkpointed set per hop;
+    # their union is a union of scans, so no plan grows with the number of hops.
+    levels, via_levels, frontier, hop = [start], [], start.select("n"), 0
     while True:
         hop += 1
         vias = links.join(frontier, "n", "left_semi").select("v").distinct()
-        if seen_via is not None:
-            vias = vias.join(seen_via, "v", "left_anti")
+        for seen in via_levels:
+            vias = vias.join(seen, "v", "left_anti")
         vias = vias.checkpoint()
-        reached = links.join(vias, "v", "left_semi").select("n").distinct().join(visited, "n", "left_anti").checkpoint()
+        reached = links.join(vias, "v", "left_semi").select("n").distinct()
+        for seen in levels:
+            reached = reached.join(seen.select("n"), "n", "left_anti")
+        reached = reached.withColumn("hops", F.lit(hop)).checkpoint()
         if reached.isEmpty():
             break
-        visited = visited.unionByName(reached.withColumn("hops", F.lit(hop))).checkpoint()
-        seen_via = vias if seen_via is None else seen_via.unionByName(vias).checkpoint()
-        frontier = reached
+        levels.append(reached)
+        via_levels.append(vias)
+        frontier = reached.select("n")
+    visited = levels[0]
+    for level in levels[1:]:
+        visited = visited.unionByName(level)
     return visited.select(F.col("n").alias(node), F.col("hops").cast("int").alias("hops"))
 
 
@@ -92,28 +98,39 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     """PageRank of an undirected graph given as distinct (a, b) pairs, a != b, both directions present.
 
     Power iteration of PR(v) = (1-d)/N + d * sum over neighbours u of PR(u)/deg(u).
-    Iterations are chained lazily and materialized with a reliable checkpoint
-    every ``check_every`` steps, where the largest change of the last step is
-    read; iteration stops once it is below ``tol``/N.  The remaining error is
+    Every step is checkpointed (the lineage stays one step long); every ``check_every`` steps the largest change of the last step is
+    read, and iteration stops once it is below ``tol``/N.  The remaining error is
     then at most d/(1-d) times that change, far below 1e-4 of any score
     (every score is at least (1-d)/N).  Output: node, degree, pagerank.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     deg = edges.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("degree")).checkpoint()
     n = deg.count()
     if n == 0:
         return deg.withColumn("pagerank", F.lit(None).cast("double"))
-    out_w = edges.join(deg.select(F.col("node").alias("a"), (1.0 / F.col("degree")).alias("w")), "a").checkpoint()
-    ranks = deg.select("node", F.lit(1.0 / n).alias("pr"), F.lit(None).cast("double").alias("prev"))
-    for i in range(1, max_iter + 1):
-        contrib = out_w.join(ranks.select(F.col("node").alias("a"), "pr"), "a").groupBy(F.col("b").alias("node")).agg(
-            F.sum(F.col("pr") * F.col("w")).alias("s"))
-        ranks = ranks.select("node", F.col("pr").alias("prev")).join(contrib, "node", "left").select(
-            "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("pr"), "prev")
-        if i % check_every == 0 or i == max_iter:
-            ranks = ranks.checkpoint()
-            delta = ranks.agg(F.max(F.abs(F.col("pr") - F.col("prev")))).first()[0]
-            if delta is None or delta < tol / n:
-                break
+    # The weighted edges are hash-partitioned and sorted by source once and
+    # cached that way (recomputed from the checkpointed degrees if an executor
+    # is lost), so each step shuffles only the ranks, never the edges.
+    out_w = (edges.join(deg.select(F.col("node").alias("a"), (1.0 / F.col("degree")).alias("w")), "a")
+             .repartition(parts, "a").sortWithinPartitions("a").cache())
+    ranks = deg.select("node", F.lit(1.0 / n).alias("pr"))
+    try:
+        for i in range(1, max_iter + 1):
+            # Every node has a neighbour, so every node receives a contribution.
+            contrib = out_w.join(ranks.select(F.col("node").alias("a"), "pr"), "a").groupBy(
+                F.col("b").alias("node")).agg(F.sum(F.col("pr") * F.col("w")).alias("s"))
+            new = contrib.select(
+                "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("s")).alias("pr")).checkpoint()
+            if i % check_every == 0 or i == max_iter:
+                delta = new.join(ranks.withColumnRenamed("pr", "old"), "node").agg(
+                    F.max(F.abs(F.col("pr") - F.col("old")))).first()[0]
+                ranks = new
+                if delta is None or delta < tol / n:
+                    break
+            else:
+                ranks = new
+    finally:
+        out_w.unpersist()
     return deg.join(ranks, "node").select("node", "degree", F.col("pr").alias("pagerank"))

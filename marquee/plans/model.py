@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
 from marquee.functions.lists import split_list
+from marquee.session import materialize
 
 NUMERIC = ["year", "year_missing", "runtime", "runtime_missing", "cast_size", "directors", "writers", "is_adult"]
 
@@ -67,7 +68,7 @@ def rating_prediction_model(title_basics: DataFrame, title_ratings: DataFrame, t
 
     Output: tconst, split ('train' or 'test'), averageRating, prediction.
     """
-    feats = rating_features(title_basics, title_ratings, title_principals, title_crew).checkpoint()
+    feats = materialize(rating_features(title_basics, title_ratings, title_principals, title_crew), "rating_features")
     model = rating_pipeline(kind).fit(feats.where(F.col("split") == "train"))
     return model.transform(feats).select("tconst", "split", F.col("label").alias("averageRating"), "prediction")
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Iterative jobs cut lineage with ``DataFrame.checkpoint()`` and stateful jobs
-    keep their progress under this folder, so they survive lost executors.
+    Iterative jobs cut lineage with tables written under this folder and
+    stateful jobs keep their progress there, so they survive lost executors.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -33,3 +33,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the checkpoint root (one per run)."""
     return work_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, *parts: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives lost executors,
+    and computes ``df`` once (a checkpoint computes it twice unless cached).
+    """
+    path = fresh_dir(df.sparkSession, "tables", *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
