@@ -202,39 +202,39 @@ def _committed(spark: SparkSession, state_dir: str):
     return {r["slice"]: r["attempt"] for r in rows}
 
 
-def ingest_deliveries(delivery_lines: DataFrame, state_dir: str, *, slice_hours: int = 168,
+def ingest_deliveries(delivery_lines: DataFrame, state_dir: str, *, slice_hours: int = 24,
                       max_slices: int | None = None) -> int:
     """Load delivered data lines into staging in arrival order, exactly once across restarts.
 
-    Lines are taken in slices of ``slice_hours`` of arrival time, oldest first.
-    Each slice is written to a new attempt folder, then a commit record naming
-    that attempt is appended to the progress log.  A run that stops before its
-    commit leaves an attempt nobody reads; the next run redoes that slice.  So
-    any sequence of runs that stop anywhere ends with each line staged once.
-    ``max_slices`` bounds the work of one run.  Returns the slices committed.
+    Lines are grouped into slices of ``slice_hours`` of arrival time.  A run
+    takes the oldest uncommitted slices (at most ``max_slices``), writes them
+    in one pass to a new attempt folder partitioned by slice, then appends one
+    commit record per slice naming that folder.  A run that stops before its
+    commit leaves an attempt nobody reads and the next run redoes those
+    slices, so any sequence of runs, stopped anywhere, stages each line once.
+    Returns the number of slices committed by this run.
     """
     spark = delivery_lines.sparkSession
     slice_us = slice_hours * 3_600_000_000
     done = _committed(spark, state_dir)
     lines = delivery_lines.where((F.col("line_no") > 1) & (F.col("line") != "")).withColumn(
-        "_slice", F.floor(F.unix_micros("received_at") / slice_us).cast("bigint"))
-    last = max(done) if done else None
-    pending = lines if last is None else lines.where(F.col("_slice") > last)
-    committed = 0
-    while max_slices is None or committed < max_slices:
-        nxt = pending.agg(F.min("_slice")).first()[0]
-        if nxt is None:
-            break
-        attempt = f"{state_dir}/staging/slice={nxt}/attempt={uuid.uuid4().hex}"
-        batch = pending.where(F.col("_slice") == nxt).dropDuplicates(["path", "line_no"]).select(
-            "path", "line_no", file_kind(F.col("path")).alias("kind"), delivery_date(F.col("path")).alias("delivery_date"),
-            "received_at", "line")
-        batch.write.parquet(attempt)
-        spark.createDataFrame([(int(nxt), attempt)], "slice bigint, attempt string").coalesce(1).write.mode(
-            "append").json(f"{state_dir}/commits")
-        committed += 1
-        pending = pending.where(F.col("_slice") > nxt)
-    return committed
+        "slice", F.floor(F.unix_micros("received_at") / slice_us).cast("bigint"))
+    if done:
+        lines = lines.where(F.col("slice") > max(done))
+    # The slice ids of this run: one number per slice of arrival time, read on the driver.
+    ids = lines.select("slice").distinct().orderBy("slice")
+    head = [r[0] for r in (ids if max_slices is None else ids.limit(max_slices)).collect()]
+    if not head:
+        return 0
+    lines = lines.where(F.col("slice") <= head[-1])
+    attempt = f"{state_dir}/staging/attempt={uuid.uuid4().hex}"
+    batch = lines.dropDuplicates(["path", "line_no"]).select(
+        "path", "line_no", file_kind(F.col("path")).alias("kind"), delivery_date(F.col("path")).alias("delivery_date"),
+        "received_at", "line", "slice")
+    batch.write.partitionBy("slice").parquet(attempt)
+    commits = spark.createDataFrame([(int(k), f"{attempt}/slice={k}") for k in head], "slice bigint, attempt string")
+    commits.coalesce(1).write.mode("append").json(f"{state_dir}/commits")
+    return len(head)
 
 
 def staged_lines(spark: SparkSession, state_dir: str) -> DataFrame:
