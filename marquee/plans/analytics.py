@@ -420,6 +420,23 @@ def title_detail_wide(title_basics: DataFrame, title_ratings: DataFrame, title_e
     )
 
 
+TITLE_DETAIL_WIDE_SQL = """
+WITH d AS (
+  SELECT tconst, unnest(string_split(directors, ',')) AS nconst,
+         generate_subscripts(string_split(directors, ','), 1) AS pos
+  FROM title_crew WHERE directors IS NOT NULL),
+dn AS (
+  SELECT d.tconst, list(d.nconst ORDER BY d.pos) AS directors, list(n.primaryName ORDER BY d.pos) AS director_names
+  FROM d LEFT JOIN name_basics n ON d.nconst = n.nconst GROUP BY d.tconst)
+SELECT b.tconst, b.titleType, b.primaryTitle, b.startYear, b.runtimeMinutes,
+  coalesce(string_split(b.genres, ','), []::VARCHAR[]) AS genres_list, r.averageRating, r.numVotes,
+  e.parentTconst, e.seasonNumber, e.episodeNumber,
+  coalesce(dn.directors, []::VARCHAR[]) AS directors, coalesce(dn.director_names, []::VARCHAR[]) AS director_names
+FROM title_basics b LEFT JOIN title_ratings r ON b.tconst = r.tconst
+LEFT JOIN title_episode e ON b.tconst = e.tconst LEFT JOIN dn ON b.tconst = dn.tconst
+"""
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the table read back."""
     df.write.mode("overwrite").parquet(path)

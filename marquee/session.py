@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Iterative jobs cut lineage with tables written under this folder and
-    stateful jobs keep their progress there, so they survive lost executors.
+    Iterative jobs cut lineage with checkpoints and tables written under this
+    folder and stateful jobs keep their progress there, so they survive lost
+    executors.  It is ``spark.checkpoint.dir`` when set; otherwise a folder
+    inside the session's warehouse, the storage every executor already shares
+    for tables.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: iterative and stateful jobs need a "
-            "shared folder for checkpoints"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

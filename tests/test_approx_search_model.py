@@ -134,3 +134,15 @@ def test_model_on_catalog_is_no_worse_than_the_mean(t):
         F.sqrt(F.avg((F.col("prediction") - F.col("averageRating")) ** 2)),
         F.sqrt(F.avg((F.lit(mean) - F.col("averageRating")) ** 2))).first()
     assert m[0] <= 1.02 * m[1]
+
+
+def test_possible_duplicates_ignore_case_form_and_spacing(spark):
+    from marquee.plans import quality
+    # Made-up titles: composed and decomposed accents, case and spacing variants of one name.
+    rows = [("t1", "Café  Noir", 1999, "movie"), ("t2", "CAFÉ noir ", 1999, "movie"),
+            ("t3", "café noir", 1999, "movie"), ("t4", "café noir", 2000, "movie"),
+            ("t5", "café noir", 1999, "tvEpisode"), ("t6", "café noir", 1999, "short"),
+            ("t7", None, 1999, "movie")]
+    df = spark.createDataFrame(rows, "tconst string, primaryTitle string, startYear int, titleType string")
+    got = [tuple(r) for r in quality.possible_duplicate_titles(df).collect()]
+    assert got == [("café noir", 1999, "movie", 3, ["t1", "t2", "t3"])]
