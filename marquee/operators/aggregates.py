@@ -31,14 +31,17 @@ def leaderboard(
     The count is aggregated before the join, so only one row per key meets the
     label table.  With ``limit_first`` the top n keys are chosen among all keys
     before labels are attached (orphans then take a slot and vanish in an
-    inner join); the n-row side is tiny, so it is broadcast.
+    inner join).  The label table is first cut down to the head's keys with a
+    semi-join against the broadcast n-row head, so the final lookup joins two
+    tables of at most n rows whatever the join type.
     """
     out_key = out_key or key
     counts = count_by(facts, key, alias)
     lab = labels.select(F.col(label_key).alias(key), *label_cols)
     if limit_first:
         head = top_k(counts, [F.col(alias).desc(), F.col(key)], n)
-        joined = F.broadcast(head).join(lab, key, how)
+        wanted = lab.join(F.broadcast(head.select(key)), key, "left_semi")
+        joined = head.join(F.broadcast(wanted), key, how)
         return joined.select(F.col(key).alias(out_key), alias, *label_cols).orderBy(
             F.col(alias).desc(), F.col(out_key)
         )

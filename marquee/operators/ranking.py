@@ -35,7 +35,9 @@ def dense_rank_desc(
     title type or genre can hold most rows.  A dense rank depends only on the
     distinct values, so the window runs over distinct (group, measure) pairs,
     which is small, and the rank is joined back null-safely (a NULL group or
-    NULL measure is a value of its own).
+    NULL measure is a value of its own).  The input is evaluated twice (for
+    the levels and for the rows); that costs a second pass of cheap map-side
+    work, where a plain window would sort the hottest group in a single task.
     """
     order = F.col("_m").desc_nulls_last() if nulls_last else F.col("_m").desc_nulls_first()
     levels = (

@@ -47,9 +47,15 @@ def rating_features(title_basics: DataFrame, title_ratings: DataFrame, title_pri
 
 
 def rating_pipeline(kind: str = "gbt", max_iter: int = 40, max_depth: int = 3, seed: int = 7) -> Pipeline:
-    """Feature encoding and a regressor: gradient-boosted trees ('gbt') or elastic-net linear ('linear')."""
+    """Feature encoding and a regressor: gradient-boosted trees ('gbt') or ridge regression ('linear').
+
+    The ridge model is solved from the normal equations: one distributed pass
+    aggregates the (features x features) Gram matrix, whose size depends only
+    on the number of features, never on the number of titles.
+    """
     if kind == "linear":
-        reg = LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.5)
+        reg = LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
+                               solver="normal")
     else:
         reg = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                            stepSize=0.05, subsamplingRate=0.8, seed=seed)
