@@ -80,3 +80,23 @@ def test_unclosed_quote(spark, tmp_path, keep_quotes, expected):
     path.write_text('tconst\tdirectors\twriters\nopen\t"Open quote\t1\tz\n', encoding="utf-8")
     r = scan_tsv(spark, str(path), "title_crew", keep_quotes=keep_quotes).first()
     assert (r.directors, r.writers) == expected
+
+
+def _write_tsv(df, path):
+    (df.write.option("sep", "\t").option("header", True).option("nullValue", "\\N").option("quote", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def test_reports_from_tsv_files_equal_reports_from_parquet(spark, data_root, tmp_path):
+    from marquee import schemas
+    from marquee.sources.tsv import tsv_catalog
+    d = f"{data_root}/sf0.001"
+    parquet = {t: spark.read.parquet(f"{d}/{t}.parquet") for t in schemas.TABLES}
+    for t, df in parquet.items():
+        _write_tsv(df, str(tmp_path / f"{schemas.FILE_KINDS[t]}.tsv"))
+    tsv = tsv_catalog(spark, str(tmp_path))
+    for t in schemas.TABLES:
+        assert tsv[t].exceptAll(parquet[t]).count() == 0 and parquet[t].exceptAll(tsv[t]).count() == 0
+    a, b = export.report_set(tsv), export.report_set(parquet)
+    for name in a:
+        assert sorted(map(tuple, a[name].collect()), key=str) == sorted(map(tuple, b[name].collect()), key=str), name
