@@ -59,6 +59,7 @@ def region_title_count_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_region_title_count(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Names and distinct titles per region, maintained over the localized-name feed."""
     run_to_changelog(region_title_count_updates(table_feed(spark, source, "title_akas")), out_dir, checkpoint_dir)
     return region_title_count_result(spark, out_dir)
 
@@ -80,6 +81,7 @@ def genre_rating_updates(ratings: DataFrame, title_basics: DataFrame) -> DataFra
 
 def stream_genre_rating_stats(spark: SparkSession, source: str, title_basics: DataFrame, out_dir: str,
                               checkpoint_dir: str) -> DataFrame:
+    """Mean, count, min and max rating per genre token, updated as rating rows arrive."""
     run_to_changelog(genre_rating_updates(table_feed(spark, source, "title_ratings"), title_basics), out_dir, checkpoint_dir)
     cur = current_table(spark, out_dir, ["genre"],
                         "genre string, sum_rating double, rated bigint, count bigint, min float, max float")
@@ -102,6 +104,7 @@ def arrivals_hourly_updates(lines: DataFrame, lateness: str = "3 days") -> DataF
 
 
 def stream_delivery_arrivals_hourly(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Distinct delivered lines per arrival hour and file kind, late files in their arrival hour."""
     run_to_changelog(arrivals_hourly_updates(delivery_feed(spark, source)), out_dir, checkpoint_dir)
     return current_table(spark, out_dir, ["hour_start", "kind"], "hour_start timestamp, kind string, lines bigint")
 
@@ -122,6 +125,7 @@ def latest_rating_updates(lines: DataFrame) -> DataFrame:
 
 
 def stream_latest_ratings(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """The latest delivered rating per title, a late file for an older date never winning."""
     run_to_changelog(latest_rating_updates(delivery_feed(spark, source)), out_dir, checkpoint_dir)
     return current_table(spark, out_dir, ["tconst"],
                          "tconst string, averageRating float, numVotes int, delivery_date date")
