@@ -94,7 +94,7 @@ def bfs_hops(bipartite: DataFrame, source: str, node: str = "nconst", via: str =
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 300,
-             check_every: int = 10) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """PageRank of an undirected graph given as distinct (a, b) pairs, a != b, both directions present.
 
     Power iteration of PR(v) = (1-d)/N + d * sum over neighbours u of PR(u)/deg(u).
