@@ -161,9 +161,14 @@ def upsert_from_deliveries(base: DataFrame, delivery_lines: DataFrame, table: st
     order = [F.col("delivery_date").alias("_d"), F.col("received_at").alias("_t"), F.col("path").alias("_p"),
              F.col("line_no").alias("_l")]
     winners = good.groupBy(key).agg(F.max(F.struct(*order, *[c for c in names if c != key])).alias("_w"))
-    updates = winners.select(key, *[F.col("_w")[c].alias(c) for c in names if c != key], F.lit("delivery").alias("source"))
-    kept = base.select(*names).join(updates.select(key), key, "left_anti").withColumn("source", F.lit("base"))
-    return updates.unionByName(kept), bad
+    updates = winners.select(key, *[F.col("_w")[c].alias(f"_u_{c}") for c in names if c != key], F.lit(True).alias("_u"))
+    # One full outer join on the key: each side is read once, and a key with an
+    # update takes all of the update's values (NULLs included).
+    merged = base.select(*names).join(updates, key, "full")
+    hit = F.col("_u").isNotNull()
+    return merged.select(
+        key, *[F.when(hit, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) for c in names if c != key],
+        F.when(hit, "delivery").otherwise("base").alias("source")), bad
 
 
 def _run_upsert(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

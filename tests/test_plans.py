@@ -40,3 +40,40 @@ def test_genre_stats_have_no_window(c):
     p = plan(cr.genre_rating_stats(c.title_basics, c.title_ratings))
     assert "Window" not in p
     assert "partial_avg" in p or "partial_" in p
+
+
+def test_dense_rank_window_reads_distinct_pairs_only(c):
+    p = plan(cr.runtime_rank_by_type(c.title_basics))
+    window_input = p[p.index("Window [dense_rank"):]
+    # Below the window sits the distinct (type, runtime) aggregate, not the raw rows.
+    assert window_input.index("HashAggregate(keys=[_g") < window_input.index("FileScan")
+
+
+def _subtrees(plan_text, marker):
+    lines = plan_text.splitlines()
+    for i, line in enumerate(lines):
+        if marker in line:
+            indent = len(line) - len(line.lstrip(" :|+-"))
+            sub = [line]
+            for nxt in lines[i + 1:]:
+                if len(nxt) - len(nxt.lstrip(" :|+-")) <= indent:
+                    break
+                sub.append(nxt)
+            yield "\n".join(sub)
+
+
+def test_leaderboard_lookup_never_broadcasts_the_label_table(c):
+    p = plan(cr.top_directors(c.title_crew, c.name_basics))
+    broadcasts = list(_subtrees(p, "BroadcastExchange"))
+    assert broadcasts
+    for sub in broadcasts:
+        # A broadcast side holding people is first cut to the top-n ids by a semi-join.
+        if "name_basics.parquet" in sub:
+            assert "LeftSemi" in sub and "TakeOrderedAndProject" in sub
+
+
+def test_upsert_reads_each_side_once(c):
+    from marquee.plans.deliveries import upsert_from_deliveries
+    merged, _ = upsert_from_deliveries(c.title_ratings, c.delivery_lines, "title_ratings")
+    p = plan(merged)
+    assert p.count("delivery_lines.parquet") == 1 and p.count("title_ratings.parquet") == 1
