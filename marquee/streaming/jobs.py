@@ -58,9 +58,11 @@ def region_title_count_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return pairs.groupBy("region").agg(F.sum("names").cast("bigint").alias("names"), F.count(F.lit(1)).alias("titles"))
 
 
-def stream_region_title_count(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_region_title_count(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Names and distinct titles per region, maintained over the localized-name feed."""
-    run_to_changelog(region_title_count_updates(table_feed(spark, source, "title_akas")), out_dir, checkpoint_dir)
+    feed = table_feed(spark, source, "title_akas", max_files_per_trigger)
+    run_to_changelog(region_title_count_updates(feed), out_dir, checkpoint_dir)
     return region_title_count_result(spark, out_dir)
 
 
@@ -80,9 +82,10 @@ def genre_rating_updates(ratings: DataFrame, title_basics: DataFrame) -> DataFra
 
 
 def stream_genre_rating_stats(spark: SparkSession, source: str, title_basics: DataFrame, out_dir: str,
-                              checkpoint_dir: str) -> DataFrame:
+                              checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Mean, count, min and max rating per genre token, updated as rating rows arrive."""
-    run_to_changelog(genre_rating_updates(table_feed(spark, source, "title_ratings"), title_basics), out_dir, checkpoint_dir)
+    feed = table_feed(spark, source, "title_ratings", max_files_per_trigger)
+    run_to_changelog(genre_rating_updates(feed, title_basics), out_dir, checkpoint_dir)
     cur = current_table(spark, out_dir, ["genre"],
                         "genre string, sum_rating double, rated bigint, count bigint, min float, max float")
     return cur.select("genre", F.when(F.col("rated") > 0, F.col("sum_rating") / F.col("rated")).alias("avg"),
@@ -103,9 +106,11 @@ def arrivals_hourly_updates(lines: DataFrame, lateness: str = "3 days") -> DataF
         F.count(F.lit(1)).alias("lines")).select(F.col("w.start").alias("hour_start"), "kind", "lines")
 
 
-def stream_delivery_arrivals_hourly(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_delivery_arrivals_hourly(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct delivered lines per arrival hour and file kind, late files in their arrival hour."""
-    run_to_changelog(arrivals_hourly_updates(delivery_feed(spark, source)), out_dir, checkpoint_dir)
+    feed = delivery_feed(spark, source, max_files_per_trigger)
+    run_to_changelog(arrivals_hourly_updates(feed), out_dir, checkpoint_dir)
     return current_table(spark, out_dir, ["hour_start", "kind"], "hour_start timestamp, kind string, lines bigint")
 
 
@@ -124,9 +129,11 @@ def latest_rating_updates(lines: DataFrame) -> DataFrame:
     return best.select("tconst", "w.averageRating", "w.numVotes", "w.delivery_date")
 
 
-def stream_latest_ratings(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_latest_ratings(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The latest delivered rating per title, a late file for an older date never winning."""
-    run_to_changelog(latest_rating_updates(delivery_feed(spark, source)), out_dir, checkpoint_dir)
+    feed = delivery_feed(spark, source, max_files_per_trigger)
+    run_to_changelog(latest_rating_updates(feed), out_dir, checkpoint_dir)
     return current_table(spark, out_dir, ["tconst"],
                          "tconst string, averageRating float, numVotes int, delivery_date date")
 

@@ -31,7 +31,9 @@ def test_genre_stats_in_small_batches(spark, data_root, tmp_path):
     folder = str(tmp_path / "ratings")
     for i, chunk in enumerate(ratings.randomSplit([1.0] * 4, seed=5)):
         chunk.write.parquet(f"{folder}/f{i}")
-    got = jobs.stream_genre_rating_stats(spark, folder + "/*", basics, str(tmp_path / "o"), str(tmp_path / "c"))
+    got = jobs.stream_genre_rating_stats(spark, folder + "/*", basics, str(tmp_path / "o"), str(tmp_path / "c"),
+                                         max_files_per_trigger=1)
+    assert len(list((tmp_path / "o" / "changes").iterdir())) > 1
     exp = genre_rating_stats(basics, ratings, 10_000)
     a = sorted((g, round(v, 9) if v is not None else None, c, lo, hi) for g, v, c, lo, hi in got.collect())
     b = sorted((g, round(v, 9) if v is not None else None, c, lo, hi) for g, v, c, lo, hi in exp.collect())
@@ -42,9 +44,11 @@ def test_hourly_arrivals_dedupe_across_batches(spark, data_root, tmp_path):
     lines = spark.read.parquet(f"{data_root}/odd/delivery_lines.parquet")
     folder = str(tmp_path / "lines")
     # Every row goes to two files, so each line arrives twice in different batches.
-    lines.write.parquet(f"{folder}/a")
-    lines.write.parquet(f"{folder}/b")
-    got = jobs.stream_delivery_arrivals_hourly(spark, folder + "/*", str(tmp_path / "o"), str(tmp_path / "c"))
+    lines.coalesce(1).write.parquet(f"{folder}/a")
+    lines.coalesce(1).write.parquet(f"{folder}/b")
+    got = jobs.stream_delivery_arrivals_hourly(spark, folder + "/*", str(tmp_path / "o"), str(tmp_path / "c"),
+                                               max_files_per_trigger=1)
+    assert len(list((tmp_path / "o" / "changes").iterdir())) > 1
     exp = (lines.select("path", "line_no", "received_at").distinct()
            .groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600).alias("hour_start"),
                     F.substring_index(F.substring_index("path", "/", -1), "-", 1).alias("kind"))
