@@ -204,6 +204,35 @@ WHERE rank <= 10
 """
 
 
+def rating_percentile_by_type(title_ratings: DataFrame, title_basics: DataFrame) -> DataFrame:
+    """Each rated title's percentile rank of rating within its title type.
+
+    percentile = (titles of the type rated strictly lower) / (titles of the
+    type - 1), 0 for a type with one title; ties share the lower value, as
+    ``percent_rank`` does.  Episodes are most of the catalog, so instead of a
+    window over all rows of a type, titles are counted per (type, rating), the
+    running count runs over those few distinct ratings, and the result is
+    joined back (a NULL type is a group of its own).
+    """
+    rows = title_ratings.where(F.col("averageRating").isNotNull()).select("tconst", "averageRating").join(
+        title_basics.select("tconst", "titleType"), "tconst", "inner")
+    levels = rows.groupBy(F.col("titleType").alias("_t"), F.col("averageRating").alias("_r")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy("_t")
+    below = F.sum("_c").over(w.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1))
+    levels = levels.select("_t", "_r", F.coalesce(below, F.lit(0)).alias("_below"), F.sum("_c").over(w).alias("_n"))
+    pct = F.when(F.col("_n") > 1, F.col("_below") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    cond = F.col("titleType").eqNullSafe(F.col("_t")) & (F.col("averageRating") == F.col("_r"))
+    return rows.join(levels, cond, "inner").select("tconst", "titleType", "averageRating", pct.alias("percentile"))
+
+
+RATING_PERCENTILE_BY_TYPE_SQL = """
+SELECT r.tconst, b.titleType, r.averageRating,
+  percent_rank() OVER (PARTITION BY b.titleType ORDER BY r.averageRating) AS percentile
+FROM title_ratings r JOIN title_basics b ON r.tconst = b.tconst WHERE r.averageRating IS NOT NULL
+"""
+
+
 # --- genres, types, years ---------------------------------------------------
 
 def titles_per_decade_and_genre(title_basics: DataFrame) -> DataFrame:
@@ -460,6 +489,11 @@ def run_weighted_rating_top_titles(spark: SparkSession, tables_dir: str) -> Data
     return weighted_rating_top_titles(c.title_ratings, c.title_basics)
 
 
+def run_rating_percentile_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Catalog(spark, tables_dir)
+    return rating_percentile_by_type(c.title_ratings, c.title_basics)
+
+
 def run_vote_weighted_genre_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Catalog(spark, tables_dir)
     return vote_weighted_genre_rating(c.title_basics, c.title_ratings)
