@@ -89,6 +89,33 @@ LEFT JOIN title_basics b ON s.parentTconst = b.tconst
 """
 
 
+def season_rating_trend(title_episode: DataFrame, title_ratings: DataFrame) -> DataFrame:
+    """Per series season: rated episodes, their mean rating, and the change from the previous rated season.
+
+    Episodes are reduced to one row per (series, season) first, so the lag
+    window per series only orders that series' seasons, however many
+    episodes a long-running show has.
+    """
+    rated = title_ratings.where(F.col("averageRating").isNotNull()).select("tconst", "averageRating")
+    eps = title_episode.where(F.col("seasonNumber").isNotNull()).select("tconst", "parentTconst", "seasonNumber")
+    seasons = eps.join(rated, "tconst", "inner").groupBy("parentTconst", "seasonNumber").agg(
+        F.count(F.lit(1)).alias("rated_episodes"), F.avg("averageRating").alias("mean_rating"))
+    prev = F.lag("mean_rating").over(Window.partitionBy("parentTconst").orderBy("seasonNumber"))
+    return seasons.select("parentTconst", "seasonNumber", "rated_episodes", "mean_rating",
+                          prev.alias("previous_mean")).withColumn("change", F.col("mean_rating") - F.col("previous_mean"))
+
+
+SEASON_RATING_TREND_SQL = """
+SELECT *, mean_rating - previous_mean AS change FROM (
+  SELECT parentTconst, seasonNumber, rated_episodes, mean_rating,
+    lag(mean_rating) OVER (PARTITION BY parentTconst ORDER BY seasonNumber) AS previous_mean
+  FROM (SELECT e.parentTconst, e.seasonNumber, count(*) AS rated_episodes, avg(r.averageRating) AS mean_rating
+        FROM title_episode e JOIN title_ratings r ON e.tconst = r.tconst
+        WHERE e.seasonNumber IS NOT NULL AND r.averageRating IS NOT NULL
+        GROUP BY e.parentTconst, e.seasonNumber))
+"""
+
+
 # --- ratings ----------------------------------------------------------------
 
 def weighted_rating_top_titles(title_ratings: DataFrame, title_basics: DataFrame, m: int = 1000, n: int = 250,
@@ -484,6 +511,11 @@ def run_series_rating_from_episodes(spark: SparkSession, tables_dir: str) -> Dat
     return series_rating_from_episodes(c.title_episode, c.title_ratings, c.title_basics)
 
 
+def run_season_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Catalog(spark, tables_dir)
+    return season_rating_trend(c.title_episode, c.title_ratings)
+
+
 def run_weighted_rating_top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Catalog(spark, tables_dir)
     return weighted_rating_top_titles(c.title_ratings, c.title_basics)
