@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
@@ -64,6 +64,36 @@ SELECT nconst, rank, tconst, primaryTitle, numVotes FROM (
 LEFT JOIN title_basics b USING (tconst) WHERE rank <= 3
 """
 
+def director_genre_profile(title_crew: DataFrame, title_basics: DataFrame) -> DataFrame:
+    """Per director and genre token: directed titles carrying it, their share of the director's titles, and its rank.
+
+    Titles are those of the director found in title_basics; each title counts
+    a token once.  ``genre_rank`` 1 is the director's most frequent genre
+    (ties by genre).  Counts are grouped aggregates; the ranking window only
+    orders one director's handful of genres.
+    """
+    credits = director_credits(title_crew).join(title_basics.select("tconst", "genres"), "tconst", "inner")
+    totals = credits.groupBy("nconst").agg(F.count(F.lit(1)).alias("_total"))
+    per_genre = explode_tokens(credits, "genres", "genre", keep=["nconst", "tconst"], distinct=True).groupBy(
+        "nconst", "genre").agg(F.count(F.lit(1)).alias("titles"))
+    rank = F.row_number().over(Window.partitionBy("nconst").orderBy(F.col("titles").desc(), F.col("genre")))
+    return per_genre.join(totals, "nconst").select(
+        "nconst", "genre", "titles", (F.col("titles") / F.col("_total")).alias("share"),
+        rank.cast("int").alias("genre_rank"))
+
+
+DIRECTOR_GENRE_PROFILE_SQL = f"""
+WITH c AS (SELECT d.tconst, d.nconst, b.genres FROM ({_DIRECTOR_CREDITS_SQL}) d JOIN title_basics b ON d.tconst = b.tconst),
+t AS (SELECT nconst, count(*) AS total FROM c GROUP BY nconst),
+g AS (SELECT nconst, genre, count(*) AS titles FROM (
+        SELECT DISTINCT nconst, tconst, x.genre FROM c, unnest(string_split(genres, ',')) AS x(genre) WHERE genres IS NOT NULL)
+      GROUP BY nconst, genre)
+SELECT g.nconst, g.genre, g.titles, g.titles / t.total AS share,
+  CAST(row_number() OVER (PARTITION BY g.nconst ORDER BY g.titles DESC, g.genre) AS INTEGER) AS genre_rank
+FROM g JOIN t ON g.nconst = t.nconst
+"""
+
+
 # Credit categories grouped into the summary's columns.
 ACTING = ("actor", "actress", "self")
 NAMED_CATEGORIES = {"directing": "director", "writing": "writer", "producing": "producer", "composing": "composer"}
@@ -187,6 +217,11 @@ def run_director_rating_profile(spark: SparkSession, tables_dir: str) -> DataFra
     return director_rating_profile(c.title_crew, c.title_ratings, c.name_basics)
 
 
+def run_director_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Catalog(spark, tables_dir)
+    return director_genre_profile(c.title_crew, c.title_basics)
+
+
 def run_director_top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Catalog(spark, tables_dir)
     return director_top_titles(c.title_crew, c.title_ratings, c.title_basics)
