@@ -154,3 +154,31 @@ def test_late_files(spark):
     got = {r.path: (r.hours_late, r.overtaken) for r in dl.late_delivery_files(df).collect()}
     assert got == {"landing/2026-10-02/title.crew-000001.tsv": (49.0, True),
                    "landing/2026-10-05/name.basics-000001.tsv": (72.0, False)}
+
+
+def test_title_change_history_matches_python(spark, data_root, lines, raw):
+    base = spark.read.parquet(f"{data_root}/sf0.01/title_basics.parquet")
+    names = schemas.TITLE_BASICS.fieldNames()
+    versions = {}
+    for r in base.collect():
+        versions.setdefault(r.tconst, []).append(((0,), tuple(r)))
+    for p, n, s, ts in set(raw):
+        if kind_of(p) != "title.basics" or n <= 1 or py_reason(kind_of(p), s):
+            continue
+        vals = py_parse(s, schemas.TITLE_BASICS.fields)
+        date = re.search(r"/(\d{4}-\d{2}-\d{2})/", p).group(1)
+        versions.setdefault(vals[0], []).append(((1, date, ts, p, n), vals))
+    exp = {}
+    for key, vs in versions.items():
+        vs.sort()
+        for i, (rank, vals) in enumerate(vs):
+            if rank[0] == 0:
+                continue
+            if i == 0:
+                exp[(key, rank[3], rank[4])] = (True, [])
+            else:
+                prev = vs[i - 1][1]
+                exp[(key, rank[3], rank[4])] = (False, [c for c, a, b in zip(names, vals, prev) if c != "tconst" and a != b])
+    got = {(r.tconst, r.path, r.line_no): (r.is_new, list(r.changed_fields))
+           for r in dl.title_change_history(base, lines).collect()}
+    assert got == exp
