@@ -192,33 +192,42 @@ def run_upsert_name_basics_from_deliveries(spark: SparkSession, tables_dir: str)
     return _run_upsert(spark, tables_dir, "name_basics")
 
 
-def title_change_history(title_basics: DataFrame, delivery_lines: DataFrame) -> DataFrame:
-    """Every delivered title version with the fields it changed against the version before it.
-
-    Versions of a title are its well-formed delivered title.basics rows in
-    delivery order (date folder, arrival, path, line number); the version
-    before the first delivered one is the title's base row, if any.  Values
-    compare null-safely.  ``is_new`` marks a version with no earlier one.  The
-    window per title only orders that title's own deliveries.
+def change_history(base: DataFrame, delivery_lines: DataFrame, table: str) -> DataFrame:
+    """Every delivered version of a catalog row with the fields it changed against the version before it.
+
+    Versions of a key are its well-formed delivered rows in delivery order
+    (date folder, arrival, path, line number); the version before the first
+    delivered one is the key's base row, if any.  Values compare null-safely.
+    ``is_new`` marks a version with no earlier one.  The window per key only
+    orders that key's own deliveries.
     """
-    names = schemas.TITLE_BASICS.fieldNames()
-    good, _ = well_formed_updates(delivery_lines, "title_basics")
+    names = schemas.TABLES[table].fieldNames()
+    key, fields = names[0], names[1:]
+    good, _ = well_formed_updates(delivery_lines, table)
     delivered = good.select(*names, "delivery_date", "received_at", "path", "line_no", F.lit(1).alias("_v"))
-    base = title_basics.select(*names, *[F.lit(None).cast(t).alias(c) for c, t in
-                                         (("delivery_date", "date"), ("received_at", "timestamp"), ("path", "string"),
-                                          ("line_no", "bigint"))], F.lit(0).alias("_v"))
+    base = base.select(*names, *[F.lit(None).cast(t).alias(c) for c, t in
+                                 (("delivery_date", "date"), ("received_at", "timestamp"), ("path", "string"),
+                                  ("line_no", "bigint"))], F.lit(0).alias("_v"))
     order = [F.col("_v"), F.col("delivery_date"), F.col("received_at"), F.col("path"), F.col("line_no")]
-    w = Window.partitionBy("tconst").orderBy(*order)
-    fields = [c for c in names if c != "tconst"]
+    w = Window.partitionBy(key).orderBy(*order)
     versions = delivered.unionByName(base).select(
         "*", F.lag(F.struct(*fields)).over(w).alias("_prev"), F.lag(F.lit(1)).over(w).alias("_has_prev"))
     changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_prev")[c]), F.lit(c)) for c in fields]),
                        lambda x: x.isNotNull())
-    out = versions.where(F.col("_v") == 1).select(
-        "tconst", "delivery_date", "received_at", "path", "line_no",
-        F.col("_has_prev").isNull().alias("is_new"),
-        F.when(F.col("_has_prev").isNull(), F.array().cast("array<string>")).otherwise(changed).alias("changed_fields"))
-    return out
+    first = F.col("_has_prev").isNull()
+    return versions.where(F.col("_v") == 1).select(
+        key, "delivery_date", "received_at", "path", "line_no", first.alias("is_new"),
+        F.when(first, F.array().cast("array<string>")).otherwise(changed).alias("changed_fields"))
+
+
+def title_change_history(title_basics: DataFrame, delivery_lines: DataFrame) -> DataFrame:
+    """Every delivered title version with the fields it changed against the version before it."""
+    return change_history(title_basics, delivery_lines, "title_basics")
+
+
+def name_change_history(name_basics: DataFrame, delivery_lines: DataFrame) -> DataFrame:
+    """Every delivered person version with the fields it changed against the version before it."""
+    return change_history(name_basics, delivery_lines, "name_basics")
 
 
 def run_title_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,6 +235,11 @@ def run_title_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_change_history(c.title_basics, c.delivery_lines)
 
 
+def run_name_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Catalog(spark, tables_dir)
+    return name_change_history(c.name_basics, c.delivery_lines)
+
+
 # --- exactly-once ingest ----------------------------------------------------
 
 def _committed(spark: SparkSession, state_dir: str):

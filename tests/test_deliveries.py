@@ -156,16 +156,19 @@ def test_late_files(spark):
                    "landing/2026-10-05/name.basics-000001.tsv": (72.0, False)}
 
 
-def test_title_change_history_matches_python(spark, data_root, lines, raw):
-    base = spark.read.parquet(f"{data_root}/sf0.01/title_basics.parquet")
-    names = schemas.TITLE_BASICS.fieldNames()
+@pytest.mark.parametrize("table", ["title_basics", "name_basics"])
+def test_change_history_matches_python(spark, data_root, lines, raw, table):
+    base = spark.read.parquet(f"{data_root}/sf0.01/{table}.parquet")
+    schema = schemas.TABLES[table]
+    names = schema.fieldNames()
+    kind = schemas.FILE_KINDS[table]
     versions = {}
     for r in base.collect():
-        versions.setdefault(r.tconst, []).append(((0,), tuple(r)))
+        versions.setdefault(r[0], []).append(((0,), tuple(r)))
     for p, n, s, ts in set(raw):
-        if kind_of(p) != "title.basics" or n <= 1 or py_reason(kind_of(p), s):
+        if kind_of(p) != kind or n <= 1 or py_reason(kind_of(p), s):
             continue
-        vals = py_parse(s, schemas.TITLE_BASICS.fields)
+        vals = py_parse(s, schema.fields)
         date = re.search(r"/(\d{4}-\d{2}-\d{2})/", p).group(1)
         versions.setdefault(vals[0], []).append(((1, date, ts, p, n), vals))
     exp = {}
@@ -178,7 +181,7 @@ def test_title_change_history_matches_python(spark, data_root, lines, raw):
                 exp[(key, rank[3], rank[4])] = (True, [])
             else:
                 prev = vs[i - 1][1]
-                exp[(key, rank[3], rank[4])] = (False, [c for c, a, b in zip(names, vals, prev) if c != "tconst" and a != b])
-    got = {(r.tconst, r.path, r.line_no): (r.is_new, list(r.changed_fields))
-           for r in dl.title_change_history(base, lines).collect()}
+                exp[(key, rank[3], rank[4])] = (False, [c for c, a, b in zip(names[1:], vals[1:], prev[1:]) if a != b])
+    got = {(r[0], r.path, r.line_no): (r.is_new, list(r.changed_fields))
+           for r in dl.change_history(base, lines, table).collect()}
     assert got == exp
