@@ -192,9 +192,15 @@ def run_upsert_name_basics_from_deliveries(spark: SparkSession, tables_dir: str)
     return _run_upsert(spark, tables_dir, "name_basics")
 
 
+# Tables whose rows are named by the title and an ordering rather than by their first column.
+ORDERED_KEYS = {"title_akas": ["titleId", "ordering"], "title_principals": ["tconst", "ordering"]}
+
+
 def change_history(base: DataFrame, delivery_lines: DataFrame, table: str) -> DataFrame:
     """Every delivered version of a catalog row with the fields it changed against the version before it.
 
+    A row is named by its first column, or by (title, ordering) for localized
+    names and credits, whose base tables may hold exact repeats (taken once).
     Versions of a key are its well-formed delivered rows in delivery order
     (date folder, arrival, path, line number); the version before the first
     delivered one is the key's base row, if any.  Values compare null-safely.
@@ -202,21 +208,24 @@ def change_history(base: DataFrame, delivery_lines: DataFrame, table: str) -> Da
     orders that key's own deliveries.
     """
     names = schemas.TABLES[table].fieldNames()
-    key, fields = names[0], names[1:]
+    keys = ORDERED_KEYS.get(table, names[:1])
+    fields = [c for c in names if c not in keys]
     good, _ = well_formed_updates(delivery_lines, table)
+    if table in ORDERED_KEYS:
+        base = base.select(*names).distinct()
     delivered = good.select(*names, "delivery_date", "received_at", "path", "line_no", F.lit(1).alias("_v"))
     base = base.select(*names, *[F.lit(None).cast(t).alias(c) for c, t in
                                  (("delivery_date", "date"), ("received_at", "timestamp"), ("path", "string"),
                                   ("line_no", "bigint"))], F.lit(0).alias("_v"))
     order = [F.col("_v"), F.col("delivery_date"), F.col("received_at"), F.col("path"), F.col("line_no")]
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*order)
     versions = delivered.unionByName(base).select(
         "*", F.lag(F.struct(*fields)).over(w).alias("_prev"), F.lag(F.lit(1)).over(w).alias("_has_prev"))
     changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_prev")[c]), F.lit(c)) for c in fields]),
                        lambda x: x.isNotNull())
     first = F.col("_has_prev").isNull()
     return versions.where(F.col("_v") == 1).select(
-        key, "delivery_date", "received_at", "path", "line_no", first.alias("is_new"),
+        *keys, "delivery_date", "received_at", "path", "line_no", first.alias("is_new"),
         F.when(first, F.array().cast("array<string>")).otherwise(changed).alias("changed_fields"))
 
 
@@ -230,6 +239,16 @@ def name_change_history(name_basics: DataFrame, delivery_lines: DataFrame) -> Da
     return change_history(name_basics, delivery_lines, "name_basics")
 
 
+def credit_change_history(title_principals: DataFrame, delivery_lines: DataFrame) -> DataFrame:
+    """Every delivered credit version (per title and ordering) with the fields it changed."""
+    return change_history(title_principals, delivery_lines, "title_principals")
+
+
+def run_credit_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Catalog(spark, tables_dir)
+    return credit_change_history(c.title_principals, c.delivery_lines)
+
+
 def run_title_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Catalog(spark, tables_dir)
     return title_change_history(c.title_basics, c.delivery_lines)

@@ -156,32 +156,38 @@ def test_late_files(spark):
                    "landing/2026-10-05/name.basics-000001.tsv": (72.0, False)}
 
 
-@pytest.mark.parametrize("table", ["title_basics", "name_basics"])
+@pytest.mark.parametrize("table", ["title_basics", "name_basics", "title_principals"])
 def test_change_history_matches_python(spark, data_root, lines, raw, table):
     base = spark.read.parquet(f"{data_root}/sf0.01/{table}.parquet")
     schema = schemas.TABLES[table]
     names = schema.fieldNames()
     kind = schemas.FILE_KINDS[table]
+    nkey = 2 if table == "title_principals" else 1
+
+    def key_of(row):
+        return tuple(row[:1]) + ((row[1],) if nkey == 2 else ())
+
     versions = {}
-    for r in base.collect():
-        versions.setdefault(r[0], []).append(((0,), tuple(r)))
+    for r in set(tuple(r) for r in base.collect()):
+        versions.setdefault(key_of(r), []).append(((0,), r))
     for p, n, s, ts in set(raw):
         if kind_of(p) != kind or n <= 1 or py_reason(kind_of(p), s):
             continue
         vals = py_parse(s, schema.fields)
         date = re.search(r"/(\d{4}-\d{2}-\d{2})/", p).group(1)
-        versions.setdefault(vals[0], []).append(((1, date, ts, p, n), vals))
+        versions.setdefault(key_of(vals), []).append(((1, date, ts, p, n), vals))
     exp = {}
+    fields = [i for i in range(len(names)) if i not in ((0, 1) if nkey == 2 else (0,))]
     for key, vs in versions.items():
-        vs.sort()
+        vs.sort(key=lambda v: v[0])
         for i, (rank, vals) in enumerate(vs):
             if rank[0] == 0:
                 continue
             if i == 0:
-                exp[(key, rank[3], rank[4])] = (True, [])
+                exp[key + (rank[3], rank[4])] = (True, [])
             else:
                 prev = vs[i - 1][1]
-                exp[(key, rank[3], rank[4])] = (False, [c for c, a, b in zip(names[1:], vals[1:], prev[1:]) if a != b])
-    got = {(r[0], r.path, r.line_no): (r.is_new, list(r.changed_fields))
+                exp[key + (rank[3], rank[4])] = (False, [names[j] for j in fields if vals[j] != prev[j]])
+    got = {tuple(r[:nkey]) + (r.path, r.line_no): (r.is_new, list(r.changed_fields))
            for r in dl.change_history(base, lines, table).collect()}
     assert got == exp
