@@ -63,18 +63,15 @@ def classify_delivery_lines(delivery_lines: DataFrame) -> DataFrame:
 
 
 def quarantine_delivery_lines(delivery_lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write ok lines to a staging table partitioned by kind and bad lines to a quarantine table.
+    """Write every classified line once, partitioned by status and kind, and return the classification.
 
-    Returns the classification of every line, read back from the two tables.
+    ``<out_dir>/status=ok/kind=<kind>`` is the staging table of each kind and
+    ``<out_dir>/status=bad`` the quarantine with each line's reason; one pass
+    over the deliveries writes both.
     """
     spark = delivery_lines.sparkSession
-    classified = classify_delivery_lines(delivery_lines)
-    staging, quarantine = f"{out_dir}/staging", f"{out_dir}/quarantine"
-    classified.where(F.col("status") == "ok").drop("reason").write.mode("overwrite").partitionBy("kind").parquet(staging)
-    classified.where(F.col("status") == "bad").write.mode("overwrite").parquet(quarantine)
-    ok = spark.read.parquet(staging).select("path", "line_no", "kind", "status", F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(quarantine).select("path", "line_no", "kind", "status", "reason")
-    return ok.unionByName(bad)
+    classify_delivery_lines(delivery_lines).write.mode("overwrite").partitionBy("status", "kind").parquet(out_dir)
+    return spark.read.parquet(out_dir).select("path", "line_no", "kind", "status", "reason")
 
 
 def run_quarantine_delivery_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -191,3 +191,13 @@ def test_change_history_matches_python(spark, data_root, lines, raw, table):
     got = {tuple(r[:nkey]) + (r.path, r.line_no): (r.is_new, list(r.changed_fields))
            for r in dl.change_history(base, lines, table).collect()}
     assert got == exp
+
+
+def test_quarantine_writes_staging_and_quarantine_once(spark, lines, tmp_path):
+    out = str(tmp_path / "q")
+    got = dl.quarantine_delivery_lines(lines, out)
+    exp = dl.classify_delivery_lines(lines).select("path", "line_no", "kind", "status", "reason")
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+    staging = spark.read.parquet(f"{out}/status=ok")
+    assert staging.count() == exp.where("status = 'ok'").count()
+    assert spark.read.parquet(f"{out}/status=bad").where("reason IS NULL").count() == 0
