@@ -77,3 +77,11 @@ def test_upsert_reads_each_side_once(c):
     merged, _ = upsert_from_deliveries(c.title_ratings, c.delivery_lines, "title_ratings")
     p = plan(merged)
     assert p.count("delivery_lines.parquet") == 1 and p.count("title_ratings.parquet") == 1
+
+
+def test_delivery_parsing_stays_in_the_jvm(c):
+    from marquee.plans.deliveries import classify_delivery_lines
+    from marquee.sources.deliveries import parse_lines
+    for df in [parse_lines(c.delivery_lines, "title_basics"), classify_delivery_lines(c.delivery_lines)]:
+        p = plan(df)
+        assert "Python" not in p and "ArrowEval" not in p and "BatchEval" not in p
