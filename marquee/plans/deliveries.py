@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.catalog import Catalog
-from marquee.plans.analytics import write_table
 from marquee.session import fresh_dir
 from marquee.sources.deliveries import (
     delivery_date,
@@ -169,12 +169,16 @@ def upsert_from_deliveries(base: DataFrame, delivery_lines: DataFrame, table: st
 
 
 def _run_upsert(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Write the merged table and a count of rejected update lines; return the merged table."""
+    """Write the merged table and a count of rejected update lines (two independent jobs, run side by side)."""
     c = Catalog(spark, tables_dir)
     merged, bad = upsert_from_deliveries(c.table(table), c.delivery_lines, table)
     out = fresh_dir(spark, f"upsert_{table}")
-    bad.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{out}/rejected")
-    return write_table(merged, f"{out}/table")
+    rejected = bad.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [pool.submit(rejected.write.parquet, f"{out}/rejected"), pool.submit(merged.write.parquet, f"{out}/table")]
+        for job in jobs:
+            job.result()
+    return spark.read.parquet(f"{out}/table")
 
 
 def run_upsert_ratings_from_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
