@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint_root, materialize
 
 
 def _normalize(edges: DataFrame) -> DataFrame:
@@ -22,9 +22,10 @@ def _normalize(edges: DataFrame) -> DataFrame:
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every edge links a node to a centre that is never a leaf (the converged form)."""
     leaves = e.groupBy("a").agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
-    centres = e.select(F.col("b").alias("a")).distinct().withColumn("_c", F.lit(1))
-    bad = leaves.join(centres, "a", "left").where((F.col("lo") != F.col("hi")) | F.col("_c").isNotNull())
-    return bad.isEmpty()
+    if not leaves.where("lo != hi").isEmpty():
+        return False
+    centres = e.select(F.col("b").alias("a")).distinct()
+    return leaves.join(centres, "a", "left_semi").isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -34,24 +35,27 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (SoCC 2014), until the edge
     set is a forest of stars (then both steps change nothing); it converges in
     O(log^2 n) rounds and, at the end, every edge links a node to its
-    component's minimum.  Input: columns a, b.
+    component's minimum.  Each node's smallest neighbour is written as a table
+    before the edges are joined to it: the join then reads two plain tables, so
+    Spark can split a node that holds a large share of the edges over many tasks.
+    Raises RuntimeError if ``max_rounds`` do not suffice.  Input: columns a, b.
     Output: node, component.
     """
-    checkpoint_root(edges.sparkSession)
-    e = _normalize(edges).checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    e = materialize(_normalize(edges), "edges")
+    rounds = 0
+    while not _is_star_forest(e):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        rounds += 1
         # Large-Star: every node links its larger neighbours to the smallest node it sees.
         adj = e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = adj.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = _normalize(adj.where(F.col("b") > F.col("a")).join(low, "a").select(
-            F.col("b").alias("a"), F.col("m").alias("b")))
+        low = materialize(adj.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "edges")
+        large = materialize(_normalize(e.select(F.col("b").alias("a"), F.col("a").alias("b")).join(low, "a").select(
+            F.col("b").alias("a"), F.col("m").alias("b"))), "edges")
         # Small-Star: every node links itself and its smaller neighbours to the smallest of them.
-        low2 = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = _normalize(large.join(low2, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
-            low2.select("a", F.col("m").alias("b"))))
-        e = small.checkpoint()
+        low = materialize(large.groupBy("a").agg(F.min("b").alias("m")), "edges")
+        e = materialize(_normalize(large.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+            low.select("a", F.col("m").alias("b")))), "edges")
     roots = e.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return e.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 

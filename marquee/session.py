@@ -43,4 +43,4 @@ def materialize(df: DataFrame, *parts: str) -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, "tables", *parts)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
