@@ -229,7 +229,7 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -
     if len({r.lang for r in teach.select("lang").distinct().collect()}) < len(sizes):
         teach = chosen
     counted = teach.select("lang", "text").mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy(
-        "lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+        "lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     grams = {lang: (g["gram"].to_numpy().view(np.uint64), g["n"].to_numpy()) for lang, g in counted.groupby("lang")}
     grams = {lang: (k[o], n[o]) for lang, (k, n) in grams.items() for o in [np.argsort(k)]}
     models = CharacterModels(sorted(grams), grams)

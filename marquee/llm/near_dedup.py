@@ -6,13 +6,17 @@ probability s.  The signature is cut into ``CHUNKS`` chunks of ``CHUNK``
 positions; by the pigeonhole principle two signatures that differ at no more
 than ``2 * CHUNKS - 1`` positions have a chunk with at most one difference, so
 each chunk is indexed once per position left out.  At similarity 0.85 a pair
-misses every bucket with probability 3e-6, and less above it.  Pairs found are
-confirmed on the full shingle sets.
+misses every bucket with probability 3e-6, and less above it.  Index rows also
+carry two sketches, and joins emit only pairs that are close in both.  One has
+``SKETCH_BITS`` one-bit minimum hashes; a pair of that similarity fails it with
+probability 1e-6.  The other has the parity of the shingles that fall on each of
+128 bits: two sets never differ there in more bits than in shingles, so it loses
+nothing and tells short texts apart.  Pairs found are confirmed on the full shingle sets.
 
 Large groups never form all their pairs.  Documents with equal sets are one node.
-Within a bucket, every node is first compared with the bucket's smallest; only
-buckets that still hold several components then compare nodes of different
-components, and the join emits just those whose signatures are close.
+Within a bucket, every node is first compared with the bucket's smallest.  Nodes
+that are then still outside the smallest one's component are compared with the
+bucket's other nodes of different components.
 """
 
 from __future__ import annotations
@@ -30,9 +34,10 @@ from marquee.session import materialize
 
 CHUNKS, CHUNK = 7, 5
 POSITIONS = CHUNKS * CHUNK
+SKETCH_BITS = 128
 _rng = np.random.default_rng(7)
-_MULTIPLY = _rng.integers(0, 1 << 64, POSITIONS, dtype=np.uint64) | np.uint64(1)
-_FLIP = _rng.integers(0, 1 << 64, POSITIONS, dtype=np.uint64)
+_MULTIPLY = _rng.integers(0, 1 << 64, POSITIONS + SKETCH_BITS, dtype=np.uint64) | np.uint64(1)
+_FLIP = _rng.integers(0, 1 << 64, POSITIONS + SKETCH_BITS, dtype=np.uint64)
 
 
 def _sign(width: int):
@@ -43,6 +48,7 @@ def _sign(width: int):
                 values, bounds = shingle_sets(words, width)
                 sizes = np.diff(bounds)
                 signature = np.zeros((end - row, POSITIONS), np.uint32)
+                sketch = np.zeros((4, end - row), np.uint64)
                 set_a, set_b = np.zeros(end - row, np.uint64), np.zeros(end - row, np.uint64)
                 full = sizes > 0
                 at = bounds[:-1][full]
@@ -50,12 +56,19 @@ def _sign(width: int):
                     for k in range(POSITIONS):
                         lowest = np.minimum.reduceat((values ^ _FLIP[k]) * _MULTIPLY[k], at)
                         signature[full, k] = lowest >> np.uint64(32)
-                    set_a[full] = np.add.reduceat(mix(values), at)
+                    for k in range(SKETCH_BITS):
+                        lowest = np.minimum.reduceat((values ^ _FLIP[POSITIONS + k]) * _MULTIPLY[POSITIONS + k], at)
+                        sketch[k % 2, full] |= (mix(lowest) & np.uint64(1)) << np.uint64(k // 2)
+                    spread = mix(values)
+                    bit = np.uint64(1) << (spread & np.uint64(63))
+                    for half in (0, 1):
+                        sketch[2 + half, full] = np.bitwise_xor.reduceat(np.where(spread >> np.uint64(63) == half, bit, 0), at)
+                    set_a[full] = np.add.reduceat(spread, at)
                     set_b[full] = np.bitwise_xor.reduceat(mix(values + np.uint64(1)), at)
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(row, end - row), pa.array(sizes, pa.int64()), pa.array(set_a.view(np.int64)),
-                    pa.array(set_b.view(np.int64)), _lists(signature.view(np.int32))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
+                    pa.array(set_b.view(np.int64)), *map(pa.array, sketch.view(np.int64)), _lists(signature.view(np.int32))],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "sketch_a", "sketch_b", "parity_a", "parity_b", "signature"])
     return run
 
 
@@ -66,21 +79,22 @@ def _lists(rows: np.ndarray) -> pa.Array:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(bucket, node): one bucket per chunk and left-out position."""
+    """Each node under its buckets, one per chunk and left-out position."""
     for batch in batches:
-        n = batch.num_rows
-        if not n:
-            continue
-        node = batch.column(0).to_numpy(zero_copy_only=False)
-        signature = batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint32).reshape(n, POSITIONS)
-        value = mix((signature.astype(np.uint64) + np.uint64(1)) * _MULTIPLY)
-        keys = np.empty((n, POSITIONS), np.uint64)
-        for c in range(CHUNKS):
-            part = value[:, c * CHUNK : (c + 1) * CHUNK]
-            keys[:, c * CHUNK : (c + 1) * CHUNK] = part.sum(axis=1, dtype=np.uint64)[:, None] - part
-        keys = mix(keys + np.arange(POSITIONS, dtype=np.uint64))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(node, POSITIONS))], ["bucket", "node"])
+        for row in range(0, batch.num_rows, 4096):
+            part = batch.slice(row, 4096)
+            n = part.num_rows
+            signature = part.column("signature").flatten().to_numpy(zero_copy_only=False).view(np.uint32).reshape(n, POSITIONS)
+            value = mix((signature.astype(np.uint64) + np.uint64(1)) * _MULTIPLY[:POSITIONS])
+            keys = np.empty((n, POSITIONS), np.uint64)
+            for c in range(CHUNKS):
+                chunk = value[:, c * CHUNK : (c + 1) * CHUNK]
+                keys[:, c * CHUNK : (c + 1) * CHUNK] = chunk.sum(axis=1, dtype=np.uint64)[:, None] - chunk
+            keys = mix(keys + np.arange(POSITIONS, dtype=np.uint64))
+            again = pa.array(np.repeat(np.arange(n), POSITIONS))
+            carried = [name for name in part.schema.names if name != "signature"]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), *[part.column(c).take(again) for c in carried]],
+                                             ["bucket", *carried])
 
 
 def _sets(width: int):
@@ -96,11 +110,14 @@ def _sets(width: int):
     return run
 
 
-def _close(sig_a: str, sig_b: str, n_a: str, n_b: str, percent: int) -> str:
-    """SQL: set sizes allow the similarity, and signatures differ at no more than half of their positions."""
-    return (f"100 * least({n_a}, {n_b}) >= {percent} * greatest({n_a}, {n_b}) AND "
-            f"aggregate(zip_with({sig_a}, {sig_b}, (x, y) -> CAST(x != y AS INT)), 0, (s, d) -> s + d) "
-            f"<= {POSITIONS // 2}")
+def _close(left: str, right: str, percent: int) -> str:
+    """SQL: set sizes and parities allow the similarity, and one-bit hashes differ at most 5.2 deviations above their mean."""
+    rate = (1 - percent / 100) / 2
+    most = int(SKETCH_BITS * rate + 5.2 * (SKETCH_BITS * rate * (1 - rate)) ** 0.5)
+    return (f"100 * least({left}.n, {right}.n) >= {percent} * greatest({left}.n, {right}.n) AND "
+            f"{100 + percent} * (bit_count({left}.parity_a ^ {right}.parity_a) + bit_count({left}.parity_b ^ {right}.parity_b)) "
+            f"<= {100 - percent} * ({left}.n + {right}.n) AND "
+            f"bit_count({left}.sketch_a ^ {right}.sketch_a) + bit_count({left}.sketch_b ^ {right}.sketch_b) <= {most}")
 
 
 def _confirmed(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -128,38 +145,36 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     """
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = materialize(documents.mapInArrow(
-        _sign(width), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature array<int>"))
+        _sign(width), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, "
+                      "sketch_a bigint, sketch_b bigint, parity_a bigint, parity_b bigint, signature array<int>"))
     same = ["n_shingles", "set_a", "set_b"]
+    carried = ["sketch_a", "sketch_b", "parity_a", "parity_b", "signature"]
     classes = materialize(signed.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
-    nodes = classes.where("node IS NOT NULL").select("node", "n_shingles", "signature")
-    index = nodes.select("node", "signature").mapInArrow(_index, "bucket bigint, node bigint")
+        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in carried]))
+    nodes = classes.where("node IS NOT NULL").select("node", F.col("n_shingles").cast("int").alias("n"), *carried)
+    entry = "bucket bigint, node bigint, n int, sketch_a bigint, sketch_b bigint, parity_a bigint, parity_b bigint"
+    index = nodes.mapInArrow(_index, entry)
     buckets = materialize(index.groupBy("bucket").agg(
-        F.min("node").alias("a"), F.count(F.lit(1)).alias("size")).where("size > 1"))
-    members = materialize(index.join(buckets, "bucket").select("bucket", "a", F.col("node").alias("b"), "size"))
-
-    def signed_pairs(pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                            F.col("signature").alias(f"sig_{side}")), side)
-        return pairs.where(_close("sig_a", "sig_b", "n_a", "n_b", percent)).select("a", "b")
-
-    stars = materialize(signed_pairs(materialize(members.where("a != b").select("a", "b").distinct())))
-    links = materialize(_confirmed(documents, stars, width, percent))
-    components = connected_components(links)
-
-    # What the stars leave open: nodes of one bucket in different components.
-    placed = members.where("size > 2 AND a != b").join(
-        components.withColumnRenamed("node", "b"), "b", "left").select(
-        "bucket", F.col("b").alias("node"), F.coalesce("component", "b").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    mixed = materialize(mixed.where("lo != hi").select("bucket"))
-    open_rows = materialize(placed.join(mixed, "bucket", "left_semi").join(nodes, "node"))
-    left = open_rows.toDF(*[f"{c}_a" if c != "bucket" else c for c in open_rows.columns])
-    right = open_rows.toDF(*[f"{c}_b" if c != "bucket" else c for c in open_rows.columns])
-    rest = left.join(right, on=(left["bucket"] == right["bucket"]) & F.expr(
-        "component_a < component_b AND " + _close("signature_a", "signature_b", "n_shingles_a", "n_shingles_b", percent)))
-    rest = materialize(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+        F.min("node").alias("node"), F.count(F.lit(1)).alias("size")).where("size > 1"))
+    firsts = materialize(buckets.join(nodes.drop("signature"), "node"))
+
+    def pairs(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+        """Distinct pairs of close nodes in one bucket."""
+        both = left.alias("l").join(right.alias("r"), F.expr(f"l.bucket = r.bucket AND {condition} AND " + _close("l", "r", percent)))
+        return materialize(both.select(F.expr("least(l.node, r.node)").alias("a"), F.expr("greatest(l.node, r.node)").alias("b")).distinct())
+
+    links = materialize(_confirmed(documents, pairs(index, firsts, "l.node != r.node"), width, percent))
+    components = materialize(connected_components(links))
+
+    # What this leaves open: nodes outside the component of their bucket's smallest node.
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    crowded = materialize(placed(firsts.where("size > 2")).select("bucket", F.col("component").alias("first")))
+    located = materialize(placed(nodes).select("node", "n", *carried[:4], "component", "signature"))
+    index = located.mapInArrow(_index, f"{entry}, component bigint")
+    outside = materialize(index.alias("i").join(crowded.alias("c"), F.expr("i.bucket = c.bucket AND component != first")).select("i.*"))
+    rest = pairs(index, outside, "l.component != r.component")
     if not rest.isEmpty():
         more = materialize(_confirmed(documents, rest, width, percent))
         if not more.isEmpty():

@@ -133,7 +133,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX
     if not marked:
         return None
     rows = texts.join(chosen, "doc_id", "left_semi").mapInArrow(
-        _count_shapes, "item bigint, shape bigint, n bigint").groupBy("item", "shape").agg(F.sum("n").alias("n")).toPandas()
+        _count_shapes, "item bigint, shape bigint, n bigint").groupBy("item", "shape").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     ids = np.array(sorted(marked))
     return NeighbourVote(np.searchsorted(ids, rows["item"].to_numpy()), rows["shape"].to_numpy().view(np.uint64),
                          rows["n"].to_numpy(), np.array([marked[i] for i in ids]))
