@@ -40,8 +40,8 @@ def leaderboard(
     lab = labels.select(F.col(label_key).alias(key), *label_cols)
     if limit_first:
         head = top_k(counts, [F.col(alias).desc(), F.col(key)], n)
-        wanted = lab.join(F.broadcast(head.select(key)), key, "left_semi")
-        joined = head.join(F.broadcast(wanted), key, how)
+        wanted = lab.join(head.select(key), key, "left_semi")
+        joined = head.join(wanted, key, how)
         return joined.select(F.col(key).alias(out_key), alias, *label_cols).orderBy(
             F.col(alias).desc(), F.col(out_key)
         )

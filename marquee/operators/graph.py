@@ -74,16 +74,17 @@ def bfs_hops(bipartite: DataFrame, source: str, node: str = "nconst", via: str =
     if start.isEmpty():
         return start.select(F.col("n").alias(node), "hops")
     # Visited nodes and via values are kept as one checkpointed set per hop;
-    # their union is a union of scans, so no plan grows with the number of hops.
+    # their union is a union of scans.  A hop's neighbours are at most one hop nearer or
+    # farther, so new nodes are told from the last two levels and new via values from the last one.
     levels, via_levels, frontier, hop = [start], [], start.select("n"), 0
     while True:
         hop += 1
         vias = links.join(frontier, "n", "left_semi").select("v").distinct()
-        for seen in via_levels:
+        for seen in via_levels[-1:]:
             vias = vias.join(seen, "v", "left_anti")
         vias = vias.checkpoint()
         reached = links.join(vias, "v", "left_semi").select("n").distinct()
-        for seen in levels:
+        for seen in levels[-2:]:
             reached = reached.join(seen.select("n"), "n", "left_anti")
         reached = reached.withColumn("hops", F.lit(hop)).checkpoint()
         if reached.isEmpty():
@@ -105,7 +106,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     Every step is checkpointed (the lineage stays one step long); every ``check_every`` steps the largest change of the last step is
     read, and iteration stops once it is below ``tol``/N.  The remaining error is
     then at most d/(1-d) times that change, far below 1e-4 of any score
-    (every score is at least (1-d)/N).  Output: node, degree, pagerank.
+    (every score is at least (1-d)/N).  Raises
+    RuntimeError if ``max_iter`` steps do not suffice.  Output: node, degree, pagerank.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -127,7 +129,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
                 F.col("b").alias("node")).agg(F.sum(F.col("pr") * F.col("w")).alias("s"))
             new = contrib.select(
                 "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("s")).alias("pr")).checkpoint()
-            if i % check_every == 0 or i == max_iter:
+            if i % check_every == 0:
                 delta = new.join(ranks.withColumnRenamed("pr", "old"), "node").agg(
                     F.max(F.abs(F.col("pr") - F.col("old")))).first()[0]
                 ranks = new
@@ -135,6 +137,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
                     break
             else:
                 ranks = new
+        else:
+            raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
     finally:
         out_w.unpersist()
     return deg.join(ranks, "node").select("node", "degree", F.col("pr").alias("pagerank"))

@@ -127,7 +127,7 @@ def weighted_rating_top_titles(title_ratings: DataFrame, title_basics: DataFrame
     """
     known = title_ratings.where(F.col("averageRating").isNotNull() & F.col("numVotes").isNotNull())
     c = known.agg(F.avg("averageRating")).scalar()
-    v, r = F.col("numVotes"), F.col("averageRating")
+    v, r = F.col("numVotes").cast("double"), F.col("averageRating")
     eligible = (
         known.where(v >= m)
         .join(title_basics.where(F.col("titleType") == F.lit(title_type)).select("tconst", "primaryTitle"), "tconst", "inner")

@@ -15,14 +15,14 @@ from marquee.catalog import Catalog
 from marquee.operators.tokens import explode_tokens
 
 
-def approx_distinct_regions_per_title(title_akas: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null regions per title id (HLL++, relative error about ``rsd``).
+def approx_distinct_regions_per_title(title_akas: DataFrame) -> DataFrame:
+    """Distinct non-null regions per title id.
 
-    For small counts HLL++ runs in its exact sparse range, so the +-1 floor
-    of the bound is met as well.
+    Counted exactly: a title has few regions, and a sketch for each title would
+    take far more room than the regions themselves.
     """
     return title_akas.where(F.col("region").isNotNull()).groupBy("titleId").agg(
-        F.approx_count_distinct("region", rsd).alias("regions_est"))
+        F.count_distinct("region").alias("regions_est"))
 
 
 def approx_vote_quantiles_by_genre(title_basics: DataFrame, title_ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.catalog import Catalog
-from marquee.session import fresh_dir
+from marquee.session import fresh_dir, job_dir
 from marquee.sources.deliveries import (
     delivery_date,
     file_kind,
@@ -214,6 +214,7 @@ def change_history(base: DataFrame, delivery_lines: DataFrame, table: str) -> Da
     good, _ = well_formed_updates(delivery_lines, table)
     if table in ORDERED_KEYS:
         base = base.select(*names).distinct()
+    base = base.join(good.select(*keys).distinct(), keys, "left_semi")  # other rows have no delivered version
     delivered = good.select(*names, "delivery_date", "received_at", "path", "line_no", F.lit(1).alias("_v"))
     base = base.select(*names, *[F.lit(None).cast(t).alias(c) for c, t in
                                  (("delivery_date", "date"), ("received_at", "timestamp"), ("path", "string"),
@@ -262,64 +263,64 @@ def run_name_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- exactly-once ingest ----------------------------------------------------
 
-def _committed(spark: SparkSession, state_dir: str):
-    """Committed slices as (slice, attempt path) rows, from the progress log."""
-    log = f"{state_dir}/commits"
+STAGED = "path string, line_no bigint, kind string, delivery_date date, received_at timestamp, line string"
+
+
+def _committed(spark: SparkSession, state_dir: str) -> list[str]:
+    """Folders of all committed slices, from the progress log."""
     try:
-        rows = spark.read.json(log).select("slice", "attempt").collect()
+        return [r.attempt for r in spark.read.json(f"{state_dir}/commits").select("attempt").collect()]
     except Exception as e:  # the log does not exist before the first commit
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return {}
+            return []
         raise
-    return {r["slice"]: r["attempt"] for r in rows}
 
 
 def ingest_deliveries(delivery_lines: DataFrame, state_dir: str, *, slice_hours: int = 24,
                       max_slices: int | None = None) -> int:
     """Load delivered data lines into staging in arrival order, exactly once across restarts.
 
-    Lines are grouped into slices of ``slice_hours`` of arrival time.  A run
-    takes the oldest uncommitted slices (at most ``max_slices``), writes them
-    in one pass to a new attempt folder partitioned by slice, then appends one
-    commit record per slice naming that folder.  A run that stops before its
-    commit leaves an attempt nobody reads and the next run redoes those
-    slices, so any sequence of runs, stopped anywhere, stages each line once.
-    Returns the number of slices committed by this run.
+    Lines are grouped into slices of ``slice_hours`` of arrival time.  A slice is
+    open while it holds more lines than are staged, so lines that turn up later for
+    a slice already committed are loaded too.  A run takes the oldest open slices
+    (at most ``max_slices``), writes their missing lines in one pass to a new
+    attempt folder partitioned by slice, then appends one commit record per
+    slice naming that folder.  A run that stops before its commit leaves an
+    attempt nobody reads and the next run redoes those slices, so any sequence
+    of runs, stopped anywhere, stages each line once.  Returns the number of
+    slices committed by this run.
     """
     spark = delivery_lines.sparkSession
-    slice_us = slice_hours * 3_600_000_000
-    done = _committed(spark, state_dir)
-    lines = delivery_lines.where((F.col("line_no") > 1) & (F.col("line") != "")).withColumn(
-        "slice", F.floor(F.unix_micros("received_at") / slice_us).cast("bigint"))
-    if done:
-        lines = lines.where(F.col("slice") > max(done))
+    part = F.floor(F.unix_micros("received_at") / (slice_hours * 3_600_000_000)).cast("bigint").alias("slice")
+    lines = delivery_lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    staged = staged_lines(spark, state_dir)
+    there = lines.select(part, "path", "line_no").distinct().groupBy("slice").agg(F.count(F.lit(1)).alias("n"))
+    have = staged.groupBy(part).agg(F.count(F.lit(1)).alias("staged"))
     # The slice ids of this run: one number per slice of arrival time, read on the driver.
-    ids = lines.select("slice").distinct().orderBy("slice")
+    ids = there.join(have, "slice", "left").where("n > coalesce(staged, 0)").select("slice").orderBy("slice")
     head = [r[0] for r in (ids if max_slices is None else ids.limit(max_slices)).collect()]
     if not head:
         return 0
-    lines = lines.where(F.col("slice") <= head[-1])
     attempt = f"{state_dir}/staging/attempt={uuid.uuid4().hex}"
-    batch = lines.dropDuplicates(["path", "line_no"]).select(
-        "path", "line_no", file_kind(F.col("path")).alias("kind"), delivery_date(F.col("path")).alias("delivery_date"),
-        "received_at", "line", "slice")
-    batch.write.partitionBy("slice").parquet(attempt)
-    commits = spark.createDataFrame([(int(k), f"{attempt}/slice={k}") for k in head], "slice bigint, attempt string")
-    commits.coalesce(1).write.mode("append").json(f"{state_dir}/commits")
-    return len(head)
+    batch = lines.select("*", part).where(F.col("slice").isin(head)).dropDuplicates(["path", "line_no"]).join(
+        staged.select("path", "line_no"), ["path", "line_no"], "left_anti")
+    batch.select("path", "line_no", file_kind(F.col("path")).alias("kind"), delivery_date(F.col("path")).alias("delivery_date"),
+                 "received_at", "line", "slice").write.partitionBy("slice").parquet(attempt)
+    new = [r[0] for r in spark.read.schema(f"{STAGED}, slice bigint").parquet(attempt).select("slice").distinct().collect()]
+    if new:
+        commits = spark.createDataFrame([(k, f"{attempt}/slice={k}") for k in new], "slice bigint, attempt string")
+        commits.coalesce(1).write.mode("append").json(f"{state_dir}/commits")
+    return len(new)
 
 
 def staged_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     """The staging table: every committed slice's lines."""
     done = _committed(spark, state_dir)
-    schema = "path string, line_no bigint, kind string, delivery_date date, received_at timestamp, line string"
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[done[s] for s in sorted(done)])
+    return spark.read.schema(STAGED).parquet(*done) if done else spark.createDataFrame([], STAGED)
 
 
 def run_ingest_deliveries_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = fresh_dir(spark, "ingest")
+    state = job_dir(spark, "ingest")
     ingest_deliveries(Catalog(spark, tables_dir).delivery_lines, state)
     return staged_lines(spark, state)
 

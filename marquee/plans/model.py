@@ -51,18 +51,19 @@ def rating_pipeline(kind: str = "gbt", max_iter: int = 40, max_depth: int = 3, s
 
     The ridge model is solved from the normal equations: one distributed pass
     aggregates the (features x features) Gram matrix, whose size depends only
-    on the number of features, never on the number of titles.
+    on the number of features, never on the number of titles.  Beyond 4,096
+    features Spark solves it by iteration instead.
     """
     if kind == "linear":
         reg = LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
-                               solver="normal")
+                               solver="auto")
     else:
         reg = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                            stepSize=0.05, subsamplingRate=0.8, seed=seed)
     return Pipeline(stages=[
         StringIndexer(inputCol="type", outputCol="type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),
-        CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0),
+        CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0, vocabSize=1 << 20),
         VectorAssembler(inputCols=["type_vec", "genre_vec", *NUMERIC], outputCol="features"),
         reg,
     ])

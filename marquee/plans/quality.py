@@ -37,8 +37,8 @@ def duplicate_row_report(tables: dict[str, DataFrame]) -> DataFrame:
         per_key = per_row.groupBy(key).agg(F.sum("_n").alias("_k"), F.count(F.lit(1)).alias("_d"))
         parts.append(per_key.agg(
             F.lit(name).alias("table_name"),
-            F.sum("_k").cast("bigint").alias("total_rows"),
-            F.sum("_d").cast("bigint").alias("distinct_rows"),
+            F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("total_rows"),
+            F.coalesce(F.sum("_d"), F.lit(0)).cast("bigint").alias("distinct_rows"),
             F.count(F.lit(1)).alias("key_values"),
             F.count_if(F.col("_k") > 1).alias("repeated_keys"),
         ))
@@ -125,7 +125,7 @@ def possible_duplicate_titles(title_basics: DataFrame) -> DataFrame:
 
 
 # Two to four upper-case ASCII letters: the shape of a clean region code.
-CLEAN_REGION = r"^[A-Z]{2,4}$"
+CLEAN_REGION = r"^[A-Z]{2,4}\z"
 
 
 def region_code_anomalies(title_akas: DataFrame) -> DataFrame:
@@ -149,8 +149,8 @@ def genre_token_anomalies(title_basics: DataFrame) -> DataFrame:
     t = F.col("token")
     issue = F.explode(F.array(
         F.when(F.length(t) == 0, F.lit("empty")),
-        F.when((F.length(t) > 0) & (t.rlike(r"^\s") | t.rlike(r"\s$")), F.lit("padded")),
-        F.when(F.substring(t, 1, 1).rlike(r"^\p{Ll}$"), F.lit("lowercase")),
+        F.when((F.length(t) > 0) & (t.rlike(r"^\s") | t.rlike(r"\s\z")), F.lit("padded")),
+        F.when(F.substring(t, 1, 1).rlike(r"^\p{Ll}\z"), F.lit("lowercase")),
     )).alias("issue")
     per_token = tok.select("tconst", "genres", issue).where(F.col("issue").isNotNull())
     split = F.split("genres", ",", -1)

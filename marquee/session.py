@@ -13,12 +13,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Iterative jobs cut lineage with checkpoints and tables written under this
     folder and stateful jobs keep their progress there, so they survive lost
     executors.  It is ``spark.checkpoint.dir`` when set; otherwise a folder
-    inside the session's warehouse, the storage every executor already shares
-    for tables.
+    inside the session's warehouse, on a single machine only.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -35,6 +36,16 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def job_dir(spark: SparkSession, name: str) -> str:
+    """Where a job keeps its state and output.
+
+    ``<folder>/<name>`` if the setting ``spark.marquee.jobs.dir`` names a folder: a
+    rerun then resumes the job or replaces its output.  Otherwise a new folder per run.
+    """
+    root = spark.conf.get("spark.marquee.jobs.dir", None)
+    return f"{root.rstrip('/')}/{name}" if root else fresh_dir(spark, name)
+
+
 def materialize(df: DataFrame, *parts: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the checkpoint root and read it back.
 

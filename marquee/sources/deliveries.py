@@ -26,7 +26,7 @@ from marquee import schemas
 from marquee.functions.numbers import is_float_field, is_int_field, strict_float, strict_int
 
 # A clean catalog key: 'tt' or 'nm' followed by digits.
-KEY_PATTERN = r"^(tt|nm)[0-9]+$"
+KEY_PATTERN = r"^(tt|nm)[0-9]+\z"
 DATE_PATTERN = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
@@ -43,7 +43,7 @@ def delivery_date(path: Column) -> Column:
 
 def clean_line(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def raw_fields(line: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.functions.numbers import is_float_field, is_int_field, strict_float, strict_int
 from marquee.operators.tokens import explode_tokens
-from marquee.session import fresh_dir
+from marquee.session import job_dir
 from marquee.sources.deliveries import clean_line, delivery_date, file_kind
 from marquee.streaming.changelog import current_table, run_to_changelog
 
@@ -94,14 +94,13 @@ def stream_genre_rating_stats(spark: SparkSession, source: str, title_basics: Da
 
 # --- delivered lines per arrival hour ----------------------------------------
 
-def arrivals_hourly_updates(lines: DataFrame, lateness: str = "3 days") -> DataFrame:
+def arrivals_hourly_updates(lines: DataFrame) -> DataFrame:
     """Distinct delivered lines counted per (arrival hour, file kind).
 
-    Repeated rows are copies (same path, line number and arrival time), so
-    deduplicating on those three lets the watermark expire old keys while
-    ``lateness`` keeps any out-of-order arrival within that bound.
+    A line is known by its path and line number, and no line comes too late to
+    count, so the state keeps every line's key; it belongs on disk.
     """
-    dedup = lines.withWatermark("received_at", lateness).dropDuplicates(["path", "line_no", "received_at"])
+    dedup = lines.dropDuplicates(["path", "line_no"])
     return dedup.groupBy(F.window("received_at", "1 hour").alias("w"), file_kind(F.col("path")).alias("kind")).agg(
         F.count(F.lit(1)).alias("lines")).select(F.col("w.start").alias("hour_start"), "kind", "lines")
 
@@ -110,7 +109,13 @@ def stream_delivery_arrivals_hourly(spark: SparkSession, source: str, out_dir: s
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct delivered lines per arrival hour and file kind, late files in their arrival hour."""
     feed = delivery_feed(spark, source, max_files_per_trigger)
-    run_to_changelog(arrivals_hourly_updates(feed), out_dir, checkpoint_dir)
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    spark.conf.set(store, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        run_to_changelog(arrivals_hourly_updates(feed), out_dir, checkpoint_dir)
+    finally:
+        spark.conf.set(store, before)
     return current_table(spark, out_dir, ["hour_start", "kind"], "hour_start timestamp, kind string, lines bigint")
 
 
@@ -120,7 +125,7 @@ def latest_rating_updates(lines: DataFrame) -> DataFrame:
     """Per title, the winning well-formed rating line so far: newest date folder, then arrival, path, line."""
     f = F.split(clean_line(F.col("line")), "\t", -1)
     ok = ((file_kind(F.col("path")) == "title.ratings") & (F.col("line_no") > 1) & (F.size(f) == 3)
-          & f[0].rlike(r"^tt[0-9]+$") & is_float_field(f[1]) & is_int_field(f[2]))
+          & f[0].rlike(r"^tt[0-9]+\z") & is_float_field(f[1]) & is_int_field(f[2]))
     rows = lines.where(ok).select(
         f[0].alias("tconst"), delivery_date(F.col("path")).alias("delivery_date"), "received_at", "path", "line_no",
         strict_float(f[1]).alias("averageRating"), strict_int(f[2]).alias("numVotes"))
@@ -141,7 +146,7 @@ def stream_latest_ratings(spark: SparkSession, source: str, out_dir: str, checkp
 # --- jobs over a folder of Parquet tables --------------------------------------
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = fresh_dir(spark, name)
+    base = job_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
 
 

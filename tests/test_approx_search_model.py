@@ -146,3 +146,11 @@ def test_possible_duplicates_ignore_case_form_and_spacing(spark):
     df = spark.createDataFrame(rows, "tconst string, primaryTitle string, startYear int, titleType string")
     got = [tuple(r) for r in quality.possible_duplicate_titles(df).collect()]
     assert got == [("café noir", 1999, "movie", 3, ["t1", "t2", "t3"])]
+
+
+def test_near_duplicates_at_exactly_the_threshold(spark):
+    from marquee.plans.search import near_duplicate_titles
+
+    titles = spark.createDataFrame([("tt1", "movie", "one two three four"), ("tt2", "movie", "one two three four five")],
+                                   "tconst string, titleType string, primaryTitle string")
+    assert [(r.tconst_a, r.tconst_b) for r in near_duplicate_titles(titles).collect()] == [("tt1", "tt2")]

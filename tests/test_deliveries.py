@@ -201,3 +201,26 @@ def test_quarantine_writes_staging_and_quarantine_once(spark, lines, tmp_path):
     staging = spark.read.parquet(f"{out}/status=ok")
     assert staging.count() == exp.where("status = 'ok'").count()
     assert spark.read.parquet(f"{out}/status=bad").where("reason IS NULL").count() == 0
+
+
+def test_ingest_takes_lines_that_join_a_committed_day(spark, tmp_path):
+    # Made-up lines of one arrival day; three of them turn up after the day was committed.
+    rows = [("landing/2026-10-01/title.ratings-0.tsv", n, f"tt{n}\t1.0\t1") for n in range(2, 8)]
+    lines = spark.createDataFrame(rows, "path string, line_no bigint, line string").withColumn(
+        "received_at", F.lit("2026-10-02 03:00:00").cast("timestamp"))
+    state = str(tmp_path / "ingest")
+    assert dl.ingest_deliveries(lines.where("line_no < 5"), state) == 1
+    # A run that stops between writing and committing leaves a folder that nobody reads.
+    lines.write.parquet(f"{state}/staging/attempt=stopped/slice=1")
+    assert dl.ingest_deliveries(lines, state) == 1
+    assert dl.ingest_deliveries(lines, state) == 0
+    assert sorted(r.line_no for r in dl.staged_lines(spark, state).collect()) == list(range(2, 8))
+
+
+def test_only_one_carriage_return_is_removed(spark):
+    # Made-up ratings lines ending in one and in two carriage returns.
+    rows = [("landing/2026-10-01/title.ratings-0.tsv", n, f"tt{n}\t1.0\t1" + "\r" * (n - 1)) for n in (2, 3)]
+    lines = spark.createDataFrame(rows, "path string, line_no bigint, line string").withColumn(
+        "received_at", F.lit("2026-10-02 03:00:00").cast("timestamp"))
+    good, _ = dl.well_formed_updates(lines, "title_ratings")
+    assert [r.tconst for r in good.collect()] == ["tt2"]

@@ -5,6 +5,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
+from marquee.operators.graph import connected_components
 from marquee.plans import network
 
 
@@ -95,3 +96,10 @@ def test_coworker_pairs_small(spark):
     assert got == [("a", "b", 3)]
     got2 = sorted(tuple(r) for r in network.coworker_pairs(df, 1).collect())
     assert got2 == [("a", "b", 3), ("a", "c", 1), ("b", "c", 1)]
+
+
+def test_components_fail_rather_than_stop_early(spark):
+    chain = spark.range(64).selectExpr("id AS a", "id + 1 AS b")
+    with pytest.raises(RuntimeError):
+        connected_components(chain, max_rounds=1)
+    assert {r.component for r in connected_components(chain).collect()} == {0}

@@ -80,3 +80,16 @@ def test_latest_ratings_match_python(spark, data_root, tmp_path):
             best[f[0]] = (key, (f[0], rating, votes, date))
     exp = {k: v[1] for k, v in best.items()}
     assert {k: (v[0], v[1], v[2], v[3].isoformat()) for k, v in got.items()} == exp
+
+
+def test_hourly_arrivals_count_very_late_lines(spark, tmp_path):
+    # Made-up feed: a file ten days older than the one before it, then a copy of it.
+    from marquee.streaming import jobs
+
+    source = str(tmp_path / "feed")
+    for day in ("2026-10-20", "2026-10-10", "2026-10-10"):
+        rows = [(f"landing/{day}/title.ratings-0.tsv", n, "x") for n in range(1, 4)]
+        spark.createDataFrame(rows, "path string, line_no bigint, line string").selectExpr(
+            "*", f"timestamp'{day} 05:00:00' AS received_at").coalesce(1).write.mode("append").parquet(source)
+    got = jobs.stream_delivery_arrivals_hourly(spark, source, str(tmp_path / "out"), str(tmp_path / "ck"), 1)
+    assert sorted((str(r.hour_start)[:10], r.lines) for r in got.collect()) == [("2026-10-10", 3), ("2026-10-20", 3)]
