@@ -1,13 +1,14 @@
 """MinHash near-duplicate detection by a multi-index Hamming join.
 
 Each document's set of word shingles is signed with ``POSITIONS`` minimum hashes
-of 32 bits.  Two documents of Jaccard similarity s agree at each position with
-probability s.  The signature is cut into ``CHUNKS`` chunks of ``CHUNK``
+of ``BITS`` bits.  Two documents of Jaccard similarity s agree at each position
+with probability s or barely more.  The signature is cut into ``CHUNKS`` chunks of ``CHUNK``
 positions; by the pigeonhole principle two signatures that differ at no more
 than ``2 * CHUNKS - 1`` positions have a chunk with at most one difference, so
 each chunk is indexed once per position left out.  At similarity 0.85 a pair
-misses every bucket with probability 3e-6, and less above it.  Index rows also
-carry two sketches, and joins emit only pairs that are close in both.  One has
+misses every bucket with probability 3e-6, and less above it.  Index rows carry
+the signature, so that a pair is emitted only in the first bucket that it shares.
+They also carry two sketches, and joins emit only pairs that are close in both.  One has
 ``SKETCH_BITS`` one-bit minimum hashes; a pair of that similarity fails it with
 probability 1e-6.  The other has the parity of the shingles that fall on each of
 128 bits: two sets never differ there in more bits than in shingles, so it loses
@@ -34,7 +35,11 @@ from marquee.session import materialize
 
 CHUNKS, CHUNK = 7, 5
 POSITIONS = CHUNKS * CHUNK
+BITS = 11
 SKETCH_BITS = 128
+CARRIED = ["sketch_a", "sketch_b", "parity_a", "parity_b", *(f"chunk_{c}" for c in range(CHUNKS))]
+# Per bucket slot: the chunk it reads, and a mask that leaves one of its positions out.
+_SLOTS = [(f"chunk_{k // CHUNK}", (1 << CHUNK * BITS) - 1 & ~((1 << BITS) - 1 << k % CHUNK * BITS)) for k in range(POSITIONS)]
 _rng = np.random.default_rng(7)
 _MULTIPLY = _rng.integers(0, 1 << 64, POSITIONS + SKETCH_BITS, dtype=np.uint64) | np.uint64(1)
 _FLIP = _rng.integers(0, 1 << 64, POSITIONS + SKETCH_BITS, dtype=np.uint64)
@@ -47,7 +52,7 @@ def _sign(width: int):
             for row, end, words in word_runs(batch.column(1)):
                 values, bounds = shingle_sets(words, width)
                 sizes = np.diff(bounds)
-                signature = np.zeros((end - row, POSITIONS), np.uint32)
+                chunks = np.zeros((CHUNKS, end - row), np.uint64)
                 sketch = np.zeros((4, end - row), np.uint64)
                 set_a, set_b = np.zeros(end - row, np.uint64), np.zeros(end - row, np.uint64)
                 full = sizes > 0
@@ -55,7 +60,7 @@ def _sign(width: int):
                 if len(at):
                     for k in range(POSITIONS):
                         lowest = np.minimum.reduceat((values ^ _FLIP[k]) * _MULTIPLY[k], at)
-                        signature[full, k] = lowest >> np.uint64(32)
+                        chunks[k // CHUNK, full] |= lowest >> np.uint64(64 - BITS) << np.uint64(k % CHUNK * BITS)
                     for k in range(SKETCH_BITS):
                         lowest = np.minimum.reduceat((values ^ _FLIP[POSITIONS + k]) * _MULTIPLY[POSITIONS + k], at)
                         sketch[k % 2, full] |= (mix(lowest) & np.uint64(1)) << np.uint64(k // 2)
@@ -67,34 +72,22 @@ def _sign(width: int):
                     set_b[full] = np.bitwise_xor.reduceat(mix(values + np.uint64(1)), at)
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(row, end - row), pa.array(sizes, pa.int64()), pa.array(set_a.view(np.int64)),
-                    pa.array(set_b.view(np.int64)), *map(pa.array, sketch.view(np.int64)), _lists(signature.view(np.int32))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "sketch_a", "sketch_b", "parity_a", "parity_b", "signature"])
+                    pa.array(set_b.view(np.int64)), *map(pa.array, sketch.view(np.int64)), *map(pa.array, chunks.view(np.int64))],
+                    ["doc_id", "n_shingles", "set_a", "set_b", *CARRIED])
     return run
 
 
-def _lists(rows: np.ndarray) -> pa.Array:
-    """A two-dimensional array as an Arrow column of equally long lists."""
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()))
+def _index(nodes: DataFrame) -> DataFrame:
+    """Each node under its buckets: a slot, and the slot's chunk without the position left out."""
+    buckets = [f"({chunk} & {mask}L) + {slot << CHUNK * BITS}L" for slot, (chunk, mask) in enumerate(_SLOTS)]
+    return nodes.select(F.explode(F.expr(f"array({', '.join(buckets)})")).alias("bucket"), "*")
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node under its buckets, one per chunk and left-out position."""
-    for batch in batches:
-        for row in range(0, batch.num_rows, 4096):
-            part = batch.slice(row, 4096)
-            n = part.num_rows
-            signature = part.column("signature").flatten().to_numpy(zero_copy_only=False).view(np.uint32).reshape(n, POSITIONS)
-            value = mix((signature.astype(np.uint64) + np.uint64(1)) * _MULTIPLY[:POSITIONS])
-            keys = np.empty((n, POSITIONS), np.uint64)
-            for c in range(CHUNKS):
-                chunk = value[:, c * CHUNK : (c + 1) * CHUNK]
-                keys[:, c * CHUNK : (c + 1) * CHUNK] = chunk.sum(axis=1, dtype=np.uint64)[:, None] - chunk
-            keys = mix(keys + np.arange(POSITIONS, dtype=np.uint64))
-            again = pa.array(np.repeat(np.arange(n), POSITIONS))
-            carried = [name for name in part.schema.names if name != "signature"]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), *[part.column(c).take(again) for c in carried]],
-                                             ["bucket", *carried])
+def _first_shared(left: str, right: str) -> str:
+    """SQL: the join's bucket is the first that the two nodes share."""
+    shared = " ".join(f"WHEN ({left}.{chunk} ^ {right}.{chunk}) & {mask}L = 0 THEN {slot}"
+                      for slot, (chunk, mask) in enumerate(_SLOTS))
+    return f"shiftright({left}.bucket, {CHUNK * BITS}) = CASE {shared} END"
 
 
 def _sets(width: int):
@@ -146,21 +139,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = materialize(documents.mapInArrow(
         _sign(width), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, "
-                      "sketch_a bigint, sketch_b bigint, parity_a bigint, parity_b bigint, signature array<int>"))
+                      + ", ".join(f"{c} bigint" for c in CARRIED)))
     same = ["n_shingles", "set_a", "set_b"]
-    carried = ["sketch_a", "sketch_b", "parity_a", "parity_b", "signature"]
     classes = materialize(signed.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in carried]))
-    nodes = classes.where("node IS NOT NULL").select("node", F.col("n_shingles").cast("int").alias("n"), *carried)
-    entry = "bucket bigint, node bigint, n int, sketch_a bigint, sketch_b bigint, parity_a bigint, parity_b bigint"
-    index = nodes.mapInArrow(_index, entry)
+        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in CARRIED]))
+    nodes = classes.where("node IS NOT NULL").select("node", F.col("n_shingles").cast("int").alias("n"), *CARRIED)
+    index = _index(nodes)
     buckets = materialize(index.groupBy("bucket").agg(
         F.min("node").alias("node"), F.count(F.lit(1)).alias("size")).where("size > 1"))
-    firsts = materialize(buckets.join(nodes.drop("signature"), "node"))
+    firsts = materialize(buckets.join(nodes, "node"))
 
     def pairs(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
-        """Distinct pairs of close nodes in one bucket."""
-        both = left.alias("l").join(right.alias("r"), F.expr(f"l.bucket = r.bucket AND {condition} AND " + _close("l", "r", percent)))
+        """Distinct pairs of close nodes in the first bucket that they share."""
+        both = left.alias("l").join(right.alias("r"), F.expr(" AND ".join(
+            ["l.bucket = r.bucket", condition, _close("l", "r", percent), _first_shared("l", "r")])))
         return materialize(both.select(F.expr("least(l.node, r.node)").alias("a"), F.expr("greatest(l.node, r.node)").alias("b")).distinct())
 
     links = materialize(_confirmed(documents, pairs(index, firsts, "l.node != r.node"), width, percent))
@@ -171,8 +163,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
     crowded = materialize(placed(firsts.where("size > 2")).select("bucket", F.col("component").alias("first")))
-    located = materialize(placed(nodes).select("node", "n", *carried[:4], "component", "signature"))
-    index = located.mapInArrow(_index, f"{entry}, component bigint")
+    index = _index(materialize(placed(nodes)))
     outside = materialize(index.alias("i").join(crowded.alias("c"), F.expr("i.bucket = c.bucket AND component != first")).select("i.*"))
     rest = pairs(index, outside, "l.component != r.component")
     if not rest.isEmpty():
