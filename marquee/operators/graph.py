@@ -1,13 +1,13 @@
-"""Graph algorithms over DataFrames: connected components, breadth-first search, PageRank.
+"""Graph algorithms over DataFrames: connected components, breadth-first search, frequent pairs, PageRank.
 
-Iterative jobs cut their lineage every round with a reliable
-``DataFrame.checkpoint()`` into the cluster's shared checkpoint folder, so a
+Iterative jobs cut their lineage every round with a reliable checkpoint or a
+written table in the cluster's shared checkpoint folder, so a
 lost executor only recomputes the current round and plans stay small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from marquee.session import checkpoint_root, materialize
@@ -98,47 +98,86 @@ def bfs_hops(bipartite: DataFrame, source: str, node: str = "nconst", via: str =
     return visited.select(F.col("n").alias(node), F.col("hops").cast("int").alias("hops"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 300,
-             check_every: int = 5) -> DataFrame:
-    """PageRank of an undirected graph given as distinct (a, b) pairs, a != b, both directions present.
+def sharing_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
+    """Pairs of nodes that are together in at least ``min_shared`` groups, without forming every pair of a group.
 
-    Power iteration of PR(v) = (1-d)/N + d * sum over neighbours u of PR(u)/deg(u).
-    Every step is checkpointed (the lineage stays one step long); every ``check_every`` steps the largest change of the last step is
-    read, and iteration stops once it is below ``tol``/N.  The remaining error is
-    then at most d/(1-d) times that change, far below 1e-4 of any score
-    (every score is at least (1-d)/N).  Raises
-    RuntimeError if ``max_iter`` steps do not suffice.  Output: node, degree, pagerank.
+    Each node's ``min_shared - 1`` largest groups are set aside.  With all groups
+    in one order of size, the smallest group that such a pair shares is followed by
+    ``min_shared - 1`` more shared ones, so neither node has set it aside: pairs are
+    formed only in groups that both have kept.  The groups set aside are then looked
+    up for those pairs alone.  A huge group forms pairs only of nodes that are
+    in still larger ones.
+
+    Input: distinct (node, via) rows without nulls.  Output: a, b (a < b), shared.
+    """
+    sizes = materialize(memberships.groupBy("via").agg(F.count(F.lit(1)).alias("size")), "groups")
+    largest = Window.partitionBy("node").orderBy(F.desc("size"), F.desc("via"))
+    aside = materialize(memberships.join(sizes, "via").withColumn("place", F.row_number().over(largest)).where(
+        F.col("place") < min_shared).groupBy("node").agg(F.collect_list("via").alias("aside")), "groups")
+    kept = memberships.join(aside.select("node", F.explode("aside").alias("via")), ["node", "via"], "left_anti")
+    pairs = kept.withColumnRenamed("node", "a").join(kept.withColumnRenamed("node", "b"), "via").where("a < b").groupBy(
+        "a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    pairs = materialize(pairs, "pairs")
+    lookups = pairs.join(aside.select(F.col("node").alias("a"), F.col("aside").alias("of_a")), "a", "left").join(
+        aside.select(F.col("node").alias("b"), F.col("aside").alias("of_b")), "b", "left").select("a", "b", F.explode(F.expr(
+            "concat(transform(coalesce(of_a, array()), v -> struct(b AS node, v AS via)), "
+            "transform(array_except(coalesce(of_b, array()), coalesce(of_a, array())), v -> struct(a AS node, v AS via)))")).alias("at"))
+    more = lookups.select("a", "b", "at.*").join(memberships, ["node", "via"], "left_semi").select(
+        "a", "b", F.lit(1).cast("bigint").alias("shared"))
+    return pairs.unionByName(more).groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
+
+
+def pagerank(memberships: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_iter: int = 300) -> DataFrame:
+    """PageRank of the graph that links two nodes when they share a group, without building its links.
+
+    Solves PR(v) = (1-d)/N + d * sum over neighbours u of y(u), where
+    y(u) = PR(u)/deg(u).  The neighbours' sum is taken group by group: each group
+    adds up its members' values once, every member takes that total less its own part, and
+    what nodes sharing k groups then count k times is taken back k - 1 times.  So a
+    step's work grows with the memberships, not with the square of a group's size.
+
+    Times deg(v), this is a symmetric system in y, solved by conjugate gradients
+    (Hestenes and Stiefel, 1952) in far fewer steps than power iteration takes.  What y
+    leaves unsolved is known at each step; divided by 1-d, the largest such rest bounds the
+    error of every y.  The solver stops when that keeps every score's relative error within
+    ``tol``, and raises RuntimeError if ``max_iter`` steps do not suffice.
+
+    Input: distinct (node, via) rows without nulls.  Output: node, degree, pagerank; nodes without a
+    neighbour are left out.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    deg = edges.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("degree")).checkpoint()
-    n = deg.count()
+    sizes = materialize(memberships.groupBy("via").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "groups")
+    links = materialize(memberships.join(sizes, "via"), "groups")
+    twice = sharing_pairs(links.select("node", "via"), 2).withColumn("excess", F.col("shared") - 1)
+    twice = materialize(twice.select("a", "b", "excess").unionByName(
+        twice.select(F.col("b").alias("a"), F.col("a").alias("b"), "excess")), "pairs")
+    nodes = materialize(links.select("node", (F.col("size") - 1).alias("others"), F.lit(1).alias("groups")).unionByName(
+        twice.select(F.col("a").alias("node"), (-F.col("excess")).alias("others"), F.lit(0).alias("groups"))).groupBy("node").agg(
+        F.sum("others").alias("degree"), F.sum("groups").alias("groups")), "ranks")
+    n, ends = nodes.agg(F.count(F.lit(1)), F.sum("degree")).first()
     if n == 0:
-        return deg.withColumn("pagerank", F.lit(None).cast("double"))
-    # The weighted edges are hash-partitioned and sorted by source once and
-    # cached that way (recomputed from the checkpointed degrees if an executor
-    # is lost), so each step shuffles only the ranks, never the edges.
-    out_w = (edges.join(deg.select(F.col("node").alias("a"), (1.0 / F.col("degree")).alias("w")), "a")
-             .repartition(parts, "a").sortWithinPartitions("a").cache())
-    ranks = deg.select("node", F.lit(1.0 / n).alias("pr"))
-    try:
-        for i in range(1, max_iter + 1):
-            # Every node has a neighbour, so every node receives a contribution.
-            contrib = out_w.join(ranks.select(F.col("node").alias("a"), "pr"), "a").groupBy(
-                F.col("b").alias("node")).agg(F.sum(F.col("pr") * F.col("w")).alias("s"))
-            new = contrib.select(
-                "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("s")).alias("pr")).checkpoint()
-            if i % check_every == 0:
-                delta = new.join(ranks.withColumnRenamed("pr", "old"), "node").agg(
-                    F.max(F.abs(F.col("pr") - F.col("old")))).first()[0]
-                ranks = new
-                if delta is None or delta < tol / n:
-                    break
-            else:
-                ranks = new
-        else:
-            raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
-    finally:
-        out_w.unpersist()
-    return deg.join(ranks, "node").select("node", "degree", F.col("pr").alias("pagerank"))
+        return nodes.select("node", "degree", F.lit(None).cast("double").alias("pagerank"))
+    # Without damping all y would be equal: a start near the solution.
+    state = nodes.withColumn("y", F.lit(1 / ends)).withColumn("rest", (1 - damping) * (1 / n - F.col("degree") / ends)).withColumn(
+        "way", F.col("rest") / F.col("degree"))
+    for _ in range(max_iter):
+        totals = materialize(links.join(state.select("node", "way"), "node").groupBy("via").agg(F.sum("way").alias("part")), "ranks")
+        parts = links.join(totals, "via").select("node", "part").unionByName(
+            twice.join(state.select(F.col("node").alias("b"), "way"), "b").select(
+                F.col("a").alias("node"), (-F.col("excess") * F.col("way")).alias("part")))
+        step = parts.groupBy("node").agg(F.sum("part").alias("part")).join(state, "node").withColumn(
+            "image", F.col("degree") * F.col("way") - damping * (F.col("part") - F.col("groups") * F.col("way"))).drop("part")
+        seen = Observation()
+        state = materialize(step.observe(
+            seen, F.max(F.abs("rest") / F.col("degree")).alias("error"), F.min("y").alias("least"),
+            F.sum(F.col("way") * F.col("image")).alias("bend"), F.sum(F.col("rest") ** 2 / F.col("degree")).alias("now"),
+            F.sum(F.col("rest") * F.col("image") / F.col("degree")).alias("mixed"),
+            F.sum(F.col("image") ** 2 / F.col("degree")).alias("square")), "ranks")
+        m = seen.get
+        if m["error"] <= (1 - damping) * tol * m["least"]:
+            return state.select("node", "degree", (F.col("y") * F.col("degree")).alias("pagerank"))
+        length = m["now"] / m["bend"]
+        turn = 1 - (2 * length * m["mixed"] - length**2 * m["square"]) / m["now"]
+        state = state.select("node", "degree", "groups", (F.col("y") + length * F.col("way")).alias("y"),
+                             (F.col("rest") - length * F.col("image")).alias("rest"), "way").withColumn(
+            "way", F.col("rest") / F.col("degree") + turn * F.col("way"))
+    raise RuntimeError(f"PageRank did not converge in {max_iter} steps")

@@ -81,6 +81,8 @@ def test_near_duplicates_match_brute_force(spark):
     for i, combo in enumerate(itertools.combinations(words, 5)):
         rows.append((f"t{i:03d}", " ".join(combo).upper() if i % 2 else " ".join(combo), "movie"))
         rows.append((f"u{i:03d}", " ".join(combo[:4]) + " zeta", "short"))
+    rows += [(f"r{i:03d}", "Alpha beta GAMMA delta omega", "movie") for i in range(30)]  # many titles of one name
+    rows += [("x001", "one two three four", "movie"), ("x002", "one two three four five", "movie")]  # exactly 4/5
     rows.append(("e001", "alpha beta gamma delta omega", "tvEpisode"))
     rows.append(("n001", None, "movie"))
     rows.append(("s001", "alpha beta", "movie"))

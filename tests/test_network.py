@@ -103,3 +103,30 @@ def test_components_fail_rather_than_stop_early(spark):
     with pytest.raises(RuntimeError):
         connected_components(chain, max_rounds=1)
     assert {r.component for r in connected_components(chain).collect()} == {0}
+
+
+def test_shared_titles_match_brute_force(spark, principals):
+    titles = defaultdict(set)
+    for r in principals.select("tconst", "nconst").collect():
+        titles[r.tconst].add(r.nconst)
+    for least in (1, 2, 3):
+        shared = defaultdict(int)
+        for people in titles.values():
+            for a in people:
+                for b in people:
+                    if a < b:
+                        shared[a, b] += 1
+        got = network.coworker_pairs(principals, least).collect()
+        assert len(got) == len({(r.nconst_a, r.nconst_b) for r in got})
+        assert {(r.nconst_a, r.nconst_b): r.shared for r in got} == {k: v for k, v in shared.items() if v >= least}
+
+
+def test_huge_cast_forms_few_pairs(spark):
+    # A made-up title with 20,000 people, of whom two are also together on two small ones.
+    crowd = spark.range(20_000).selectExpr("'t0' AS tconst", "CAST(id AS string) AS nconst")
+    small = spark.createDataFrame([("t1", "5"), ("t1", "7"), ("t2", "5"), ("t2", "7")], "tconst string, nconst string")
+    rows = crowd.unionByName(small)
+    assert [tuple(r) for r in network.coworker_pairs(rows, 3).collect()] == [("5", "7", 3)]
+    ranks = network.person_pagerank(rows).collect()
+    assert len(ranks) == 20_000 and {r.degree for r in ranks} == {19_999}
+    assert all(abs(r.pagerank * 20_000 - 1) < 1e-4 for r in ranks)
