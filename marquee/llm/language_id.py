@@ -215,7 +215,8 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from (text, lang) rows: about ``sample`` whole texts of each language, spread by a hash of the text.
 
-    Rows without text or lang teach nothing.  A fifth of the sample is held back for
+    Copies of a text count once, so that a text with very many of them cannot swell the
+    sample.  Rows without text or lang teach nothing.  A fifth of the sample is held back for
     calibration.  Raises ValueError when no labelled text is left.
     """
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
@@ -224,7 +225,7 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -
         raise ValueError("no labelled text to learn from")
     spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     limit = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(1_000_000 * min(1.0, sample / n)))])
-    chosen = materialize(rows.where(spread < limit[F.col("lang")]).withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5))))
+    chosen = materialize(rows.where(spread < limit[F.col("lang")]).distinct().withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5))))
     teach = chosen.where("part > 0")
     if len({r.lang for r in teach.select("lang").distinct().collect()}) < len(sizes):
         teach = chosen

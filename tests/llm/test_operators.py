@@ -142,6 +142,13 @@ def test_languages_of_unseen_texts(spark):
     assert [got[1000 + i].lang_pred == "und" for i in range(3)] == [True] * 3 and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_copies_teach_a_language_once(spark):
+    rng = random.Random(2)
+    rows = [(i, prose(rng, 40, k), k[:2], "s", 0.0, 0) for i, k in enumerate(["abcde", "xyzab"] * 30)]
+    once, often = (language_id.fit_language_model(spark.createDataFrame(r, DOCS)) for r in (rows, rows + rows[:4] * 200))
+    assert once.sharpness == often.sharpness and once.limits == pytest.approx(often.limits)
+
+
 def test_class_model_scores(docs):
     got = class_lm.score_documents(docs, docs).collect()
     tokens = [WORDS.findall(lower(r.text)) + [None] for r in docs.collect()]
