@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.session import materialize
+
 # The split pattern that the byte-level vocabularies were made for.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -61,9 +63,10 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     Sums run within bands of lengths and over the bands' totals, so no task holds
     the whole histogram.
     """
-    counts = lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")).select(
+    # Written once: it is read twice below, and texts must not be encoded again for that.
+    counts = materialize(lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")).select(
         "length", "documents", (F.col("length") * F.col("documents")).alias("tokens"),
-        F.expr(f"length div {BAND}").alias("band"))
+        F.expr(f"length div {BAND}").alias("band")))
     above = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     bands = counts.groupBy("band").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t")).select(
         "band", F.coalesce(F.sum("d").over(above), F.lit(0)).alias("d"), F.coalesce(F.sum("t").over(above), F.lit(0)).alias("t"),
