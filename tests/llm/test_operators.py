@@ -7,10 +7,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import (chat, class_lm, decontaminate, embedding_dedup, language_id, mixing, near_dedup, quality,
                          sharding, token_lengths)
+from marquee.llm.words import word_runs
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id bigint, text string, lang string, source string, size_mb double, epoch int"
@@ -184,6 +186,25 @@ def test_quality_of_unseen_texts(spark):
     assert quality.keep_good(docs, model).columns == docs.columns
 
 
+def test_quality_tells_texts_by_their_words(spark):
+    rng = random.Random(6)
+    # Made-up words: good and bad texts differ in nothing else, neither in spelling nor in punctuation.
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(400)]
+    rows = [(i, " ".join(rng.choices(words[:250] if i % 3 else words[150:], k=60)), None, None, None, None) for i in range(300)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(200)], "doc_id bigint, quality int")
+    got = quality.score_quality(docs, quality.fit_quality(docs, labels)).where("doc_id >= 200").collect()
+    assert sum((r.score >= 0.7) == (r.doc_id % 3 > 0) for r in got) >= 95
+
+
+def test_terms_of_scripts_without_spaces():
+    runs = list(word_runs(pa.array(["Ab,cd2 é!", None, "猫が a犬", "แมว", "x"])))
+    text, term = quality._terms(runs[0][2])
+    assert text.tolist() == [0, 0, 0, 2, 2, 2, 2, 3, 3, 3, 4]
+    alone = [quality._terms(next(word_runs(pa.array([t])))[2])[1][0] for t in ("ab", "CD2", "É".lower(), "猫", "が", "a", "犬")]
+    assert term[:7].tolist() == alone
+
+
 def test_budgets_fill_siblings_first(spark):
     rows = [(i, f"w{i} " * 10, "x" if i < 30 else "y", "small" if i < 10 else "big", None, None) for i in range(130)]
     docs = spark.createDataFrame(rows, DOCS)
