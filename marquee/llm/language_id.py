@@ -213,14 +213,15 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from (text, lang) rows: about ``sample`` whole texts of each language, spread by a hash of the text.
+    """Learn from (text, lang) rows: about ``sample`` different texts of each language, or all it has, spread by a hash.
 
-    Copies of a text count once, so that a text with very many of them cannot swell the
-    sample.  Rows without text or lang teach nothing.  A fifth of the sample is held back for
+    Copies of a text count once, so that a text with very many of them can neither swell
+    the sample nor crowd others out of it.  Rows without text or lang teach nothing.  A fifth of the sample is held back for
     calibration.  Raises ValueError when no labelled text is left.
     """
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    different = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {r.lang: r.n for r in different.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         raise ValueError("no labelled text to learn from")
     spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000))

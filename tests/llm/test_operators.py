@@ -151,6 +151,15 @@ def test_copies_teach_a_language_once(spark):
     assert once.sharpness == often.sharpness and once.limits == pytest.approx(often.limits)
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    rng = random.Random(3)
+    rows = [(prose(rng, 40, k), k[:2]) for k in ["abcde", "xyzab"] * 40]
+    once, often = (language_id.fit_language_model(spark.createDataFrame(r, "text string, lang string"), 25)
+                   for r in (rows, rows + rows[:1] * 5000))
+    assert once.models.langs == often.models.langs == ["ab", "xy"]
+    assert once.limits.tolist() == pytest.approx(often.limits.tolist())
+
+
 def test_class_model_scores(docs):
     got = class_lm.score_documents(docs, docs).collect()
     tokens = [WORDS.findall(lower(r.text)) + [None] for r in docs.collect()]
