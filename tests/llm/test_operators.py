@@ -174,6 +174,19 @@ def test_class_model_scores(docs):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_words_below_the_commonest_have_classes_of_their_own(spark):
+    rng = random.Random(8)
+    # Made-up words of two kinds that alternate; 80 of them share an ending, and 800 are commoner than they.
+    common = [["".join(rng.choices("abcdefgh", k=6)) for _ in range(400)] for _ in "pq"]
+    rarer = [[f"{k}{i}xyz" for i in range(40)] for k in "pq"]
+    kinds = [c * 3 + r * 2 for c, r in zip(common, rarer)]
+    texts = [" ".join(rng.choice(kinds[j % 2]) for j in range(10)) for _ in range(10_000)]
+    tried = [" ".join(itertools.chain(*zip(*rarer))), " ".join(rarer[0] + rarer[1])]
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    right, wrong = (r.score for r in class_lm.score_documents(frame(tried), frame(texts)).orderBy("doc_id").collect())
+    assert right > wrong + 5
+
+
 def test_exchange_finds_planted_classes():
     pairs = np.zeros((40, 40))
     pairs[:20, 20:] = pairs[20:, :20] = 10  # two kinds of words that alternate
