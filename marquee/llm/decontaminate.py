@@ -19,11 +19,12 @@ from marquee.session import materialize
 WIDTH = 5
 BLOCKS, BLOCK_BITS, BLOCK_ERRORS = 16, 16, 2
 BROADCAST_SHINGLES = 1_000_000
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 
 
 def _words(text: str) -> F.Column:
-    """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case runs of letters and digits; in scripts without spaces every letter is a run of its own."""
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), f"([{UNSPACED}])", " $1 "), r"[^\p{L}\p{N}]+"), "")
 
 
 def _shingle(words: str, at: str) -> str:
@@ -49,6 +50,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     passage, counted in runs of letters and digits), similarity (weighted Jaccard of
     five-word shingles, at least ``percent``/100).
 
+    Each letter of a script without spaces, such as Chinese or Thai, counts as a word.
     Null texts, and items of fewer than five words, match nothing.  Repeated
     items are found under each of their ids.
     """

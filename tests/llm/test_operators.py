@@ -269,6 +269,14 @@ def test_planted_passages_are_found(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()) == [0, 4, 5, 6]
 
 
+def test_passages_without_spaces_are_found(spark):
+    # Made-up items of one or two clauses.
+    items = [(0, "春眠不覚暁処処聞啼鳥、夜来風雨声"), (1, "กขคงจฉชซฌญฎฏ")]
+    docs = spark.createDataFrame([(i, f"前の文{t}後の文", None, None, None, None) for i, t in items], DOCS)
+    got = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.similarity) for r in got) == [(0, 0, 3, 1.0), (1, 1, 3, 1.0)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
