@@ -5,17 +5,18 @@ symbols whose union is in the vocabulary, the best score first and the leftmost
 equals.  The best pair is merged, its new neighbours join the agenda, and so on until
 no pair is left.  Symbols outside the vocabulary become their UTF-8 bytes.
 
-No merge crosses a place that lies inside no vocabulary piece, so texts are cut there
-and short segments, mostly words, are merged once per worker and then looked up.
+No merge joins two characters that no vocabulary piece has side by side, so texts are cut
+there, and short segments, mostly words, are merged once per worker and then looked up.
 Every text's ids are compared with those of the sentencepiece library.
 """
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
-REMEMBERED, LONGEST = 1 << 19, 32  # segments kept per worker, and the characters that one may have
+REMEMBERED, LONGEST = 1 << 20, 32  # segments kept per worker, and the characters that one may have
 _coders: dict[int, "Coder"] = {}
 
 
@@ -40,6 +41,7 @@ class Coder:
             raise ValueError("vocabularies with unused pieces are not supported")
         self.ids = {lib.id_to_piece(i): i for i in plain}
         self.order = {piece: -lib.get_score(i) for piece, i in self.ids.items()}
+        self.neighbours = {a + b for piece in self.ids for a, b in zip(piece, piece[1:])}
         self.bytes = {int(lib.id_to_piece(i)[3:-1], 16): i for i in ids if lib.is_byte(i)}
         self.unknown = lib.unk_id()
         inside = {c for piece in self.ids if len(piece) > 1 for c in piece[1:]}
@@ -49,57 +51,79 @@ class Coder:
         self.segments = re.compile(f"{lone}{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" if words_apart else "(?s:.+)").findall
         self.known: dict[str, tuple[int, ...]] = {}
 
+    def split(self, segment: str) -> tuple[int, ...]:
+        """Ids of a segment, from those of its parts between neighbours that no piece has side by side."""
+        cuts = [at for at, pair in enumerate(map(str.__add__, segment, segment[1:]), 1) if pair not in self.neighbours]
+        if not cuts:
+            return self.merge(segment)
+        out: list[int] = []
+        for start, end in zip([0, *cuts], [*cuts, len(segment)]):
+            part = segment[start:end]
+            ids = self.known.get(part)
+            if ids is None:
+                ids = self.merge(part)
+                self.remember(part, ids)
+            out += ids
+        return tuple(out)
+
     def merge(self, segment: str) -> tuple[int, ...]:
         """Ids of one segment, by the agenda."""
-        symbols: list[str | None] = list(segment)
-        end, order = len(symbols), self.order
-        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        agenda = [(order[pair], at, at + 1, pair) for at, pair in enumerate(map(str.__add__, segment, segment[1:])) if pair in order]
-        heapq.heapify(agenda)
+        order, symbols, end = self.order, list(segment), len(segment)
+        agenda = [(order[pair], at, pair) for at, pair in enumerate(map(str.__add__, segment, segment[1:])) if pair in order]
+        if agenda:
+            before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+            heapify(agenda)
         while agenda:
-            _, left, right, union = heapq.heappop(agenda)
+            _, left, union = heappop(agenda)
+            right = after[left]
             # Either symbol may have merged with another one since the pair was proposed.
-            if symbols[left] is None or symbols[right] is None or len(symbols[left]) + len(symbols[right]) != len(union):
+            if right == end or not symbols[left] or symbols[left] + symbols[right] != union:
                 continue
-            symbols[left], symbols[right] = union, None
+            symbols[left], symbols[right] = union, ""
             after[left] = right = after[right]
             if right < end:
                 before[right] = left
                 pair = union + symbols[right]
                 if pair in order:
-                    heapq.heappush(agenda, (order[pair], left, right, pair))
+                    heappush(agenda, (order[pair], left, pair))
             first = before[left]
             if first >= 0:
                 pair = symbols[first] + union
                 if pair in order:
-                    heapq.heappush(agenda, (order[pair], first, left, pair))
+                    heappush(agenda, (order[pair], first, pair))
+        found = tuple(map(self.ids.get, filter(None, symbols)))
+        if None not in found:
+            return found
         out: list[int] = []
-        for symbol in symbols:
-            if symbol in self.ids:
-                out.append(self.ids[symbol])
-            elif symbol is not None:
-                out.extend([self.bytes[b] for b in symbol.encode()] if self.bytes else [self.unknown])
+        for symbol, known in zip(filter(None, symbols), found):
+            out += [known] if known is not None else [self.bytes[b] for b in symbol.encode()] if self.bytes else [self.unknown]
         return tuple(out)
 
+    def remember(self, segment: str, ids: tuple[int, ...]) -> None:
+        if len(segment) <= LONGEST:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[segment] = ids
+
+    def look_up(self, segment: str) -> tuple[int, ...]:
+        ids = self.split(segment)
+        self.remember(segment, ids)
+        return ids
+
     def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        known = self.known
-        for segment in self.segments(self.library.normalize(text)):
-            ids = known.get(segment)
-            if ids is None:
-                ids = self.merge(segment)
-                if len(segment) <= LONGEST:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[segment] = ids
-            out += ids
-        return out
+        segments = self.segments(self.library.normalize(text))
+        found = list(map(self.known.get, segments))
+        if None in found:
+            found = [ids or self.look_up(segment) for ids, segment in zip(found, segments)]
+        return list(chain.from_iterable(found))
 
 
 def _encode(model: bytes, batch_tokens: int = 1 << 20):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coders.setdefault(hash(model), None) or Coder(model)
-        _coders[hash(model)] = coder
+        key = hash(model)
+        if key not in _coders:
+            _coders[key] = Coder(model)
+        coder = _coders[key]
         for batch in batches:
             start, held, decoded, agrees = 0, [], [], []
 
