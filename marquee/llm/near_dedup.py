@@ -6,9 +6,8 @@ with probability s or barely more.  The signature is cut into ``CHUNKS`` chunks
 positions; by the pigeonhole principle two signatures that differ at no more
 than ``2 * CHUNKS - 1`` positions have a chunk with at most one difference, so
 each chunk is indexed once per position left out.  At similarity 0.85 a pair
-misses every bucket with probability 3e-6, and less above it.  Index rows carry
-the signature, so that a pair is emitted only in the first bucket that it shares.
-They also carry two sketches, and joins emit only pairs that are close in both.  One has
+misses every bucket with probability 3e-6, and less above it.  Two sketches per node
+then rule out most pairs that are not close.  One has
 ``SKETCH_BITS`` one-bit minimum hashes; a pair of that similarity fails it with
 probability 1e-6.  The other has the parity of the shingles that fall on each of
 128 bits: two sets never differ there in more bits than in shingles, so it loses
@@ -78,9 +77,9 @@ def _sign(width: int):
 
 
 def _index(nodes: DataFrame) -> DataFrame:
-    """Each node under its buckets: a slot, and the slot's chunk without the position left out."""
+    """(bucket, node): each node's slots, each with the slot's chunk without the position left out."""
     buckets = [f"({chunk} & {mask}L) + {slot << CHUNK * BITS}L" for slot, (chunk, mask) in enumerate(_SLOTS)]
-    return nodes.select(F.explode(F.expr(f"array({', '.join(buckets)})")).alias("bucket"), "*")
+    return nodes.select(F.explode(F.expr(f"array({', '.join(buckets)})")).alias("bucket"), "node")
 
 
 def _first_shared(left: str, right: str) -> str:
@@ -144,28 +143,32 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     classes = materialize(signed.where("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in CARRIED]))
     nodes = classes.where("node IS NOT NULL").select("node", F.col("n_shingles").cast("int").alias("n"), *CARRIED)
+
+    # Only (bucket, node) rows are shuffled until it is known which buckets hold several nodes.
     index = _index(nodes)
     buckets = materialize(index.groupBy("bucket").agg(
-        F.min("node").alias("node"), F.count(F.lit(1)).alias("size")).where("size > 1"))
-    firsts = materialize(buckets.join(nodes, "node"))
-
-    def pairs(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
-        """Distinct pairs of close nodes in the first bucket that they share."""
-        both = left.alias("l").join(right.alias("r"), F.expr(" AND ".join(
-            ["l.bucket = r.bucket", condition, _close("l", "r", percent), _first_shared("l", "r")])))
-        return materialize(both.select(F.expr("least(l.node, r.node)").alias("a"), F.expr("greatest(l.node, r.node)").alias("b")).distinct())
-
-    links = materialize(_confirmed(documents, pairs(index, firsts, "l.node != r.node"), width, percent))
+        F.min("node").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1"))
+    members = materialize(index.join(buckets, "bucket").where("node != first"))
+    sketches = nodes.select("node", "n", *CARRIED[:4])
+    both = members.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    for side in ("a", "b"):
+        both = both.join(sketches.select(F.col("node").alias(side), F.struct("n", *CARRIED[:4]).alias(f"of_{side}")), side)
+    near = materialize(both.where(_close("of_a", "of_b", percent)).select("a", "b"))
+    links = materialize(_confirmed(documents, near, width, percent))
     components = materialize(connected_components(links))
 
-    # What this leaves open: nodes outside the component of their bucket's smallest node.
-    def placed(rows: DataFrame) -> DataFrame:
-        return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-    crowded = materialize(placed(firsts.where("size > 2")).select("bucket", F.col("component").alias("first")))
-    index = _index(materialize(placed(nodes)))
-    outside = materialize(index.alias("i").join(crowded.alias("c"), F.expr("i.bucket = c.bucket AND component != first")).select("i.*"))
-    rest = pairs(index, outside, "l.component != r.component")
+    # What this leaves open: nodes outside the component of their bucket's first node.
+    def placed(rows: DataFrame, node: str, component: str) -> DataFrame:
+        labels = components.select(F.col("node").alias(node), F.col("component").alias(component))
+        return rows.join(labels, node, "left").withColumn(component, F.coalesce(component, node))
+
+    crowded = placed(placed(members.where("size > 2"), "first", "whole"), "node", "component")
+    crowded = materialize(crowded.select("bucket", "node", "component", (F.col("component") != F.col("whole")).alias("outside")))
+    open_buckets = materialize(crowded.where("outside").select("bucket").distinct())
+    crowded = materialize(crowded.join(open_buckets, "bucket", "left_semi").join(nodes, "node"))
+    rest = crowded.alias("l").join(crowded.where("outside").alias("r"), F.expr(" AND ".join(
+        ["l.bucket = r.bucket", "l.component != r.component", _close("l", "r", percent), _first_shared("l", "r")])))
+    rest = materialize(rest.select(F.expr("least(l.node, r.node)").alias("a"), F.expr("greatest(l.node, r.node)").alias("b")).distinct())
     if not rest.isEmpty():
         more = materialize(_confirmed(documents, rest, width, percent))
         if not more.isEmpty():

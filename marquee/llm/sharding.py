@@ -45,16 +45,19 @@ def _steps(rows: DataFrame, column: str) -> DataFrame:
         before * (1 << BITS) / F.sum("_n").over(Window.partitionBy())).alias("_step")))
 
 
-def hilbert_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
-    """Assign every row to one of ``shards`` shards whose row counts differ by at most one.
+def measured(documents: DataFrame, *carried: str) -> DataFrame:
+    """doc_id, lang, source, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32`` and ``text_key`` (a 64-bit hash)."""
+    text = F.coalesce("text", F.lit(""))
+    return documents.select("doc_id", "lang", "source", (F.octet_length(text).cast("bigint") + 1).alias("size"),
+                            F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_key"), *carried)
+
+
+def place_on_curve(rows: DataFrame, shards: int = 16) -> DataFrame:
+    """Adds ``shard`` and ``slot`` (place in the shard, from 0 without gaps) to rows that ``measured`` makes.
 
-    Needs doc_id, text, lang and source, or in place of text the columns that
-    ``measured`` makes.  Returns the rows with all their columns, ``shard`` and
-    ``slot`` (place in the shard, from 0 without gaps); columns of these names are
-    replaced.  Rows of equal text take the smallest language and source among
+    Shards' row counts differ by at most one.  Rows of equal text take the smallest language and source among
     them, so they stay side by side.  Null counts as a category of its own and a null text as an empty one.
     """
-    rows = documents if "text_key" in documents.columns else measured(documents)
     text = ["size", "text_crc32", "text_key"]
     groups = rows.groupBy(*text).agg(F.min("lang").alias("_lang"), F.min("source").alias("_source"))
     for column in ("_lang", "_source"):
@@ -64,8 +67,7 @@ def hilbert_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
     groups = materialize(groups.select(*text, hilbert_index(["_size_step", "_lang_step", "_source_step"]).alias("_place")))
 
     order = ["_place", "text_key", "doc_id"]
-    placed = rows.drop("shard", "slot", "_place").join(groups, text)
-    ordered = materialize(placed.repartitionByRange(*order).sortWithinPartitions(*order).withColumns({
+    ordered = materialize(rows.join(groups, text).repartitionByRange(*order).sortWithinPartitions(*order).withColumns({
         "_part": F.spark_partition_id(),
         "_at": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))}))
     parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -77,16 +79,22 @@ def hilbert_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
     return numbered.withColumn("slot", F.col("_row") - first).drop("_part", "_at", "_before", "_all", "_row", "_place")
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """Adds ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32`` and ``text_key`` (a 64-bit hash)."""
-    text = F.coalesce("text", F.lit(""))
-    return documents.withColumns({"size": F.octet_length(text).cast("bigint") + 1, "text_crc32": F.crc32(text),
-                                  "text_key": F.xxhash64(text)})
+def hilbert_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
+    """Assign every row to one of ``shards`` shards whose row counts differ by at most one.
+
+    Needs doc_id, text, lang and source.  Returns the rows with all their columns, and ``shard`` and ``slot`` as
+    ``place_on_curve`` gives them; columns of these two names are replaced.
+    """
+    # Rows get a number and are written, so that only slim rows are put in order and texts move once.
+    rows = materialize(documents.drop("shard", "slot").select(
+        F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
+    slim = rows.select("row", *[f"document.{c}" for c in ("doc_id", "text", "lang", "source")])
+    places = materialize(place_on_curve(materialize(measured(slim, "row")), shards).select("row", "shard", "slot"))
+    return rows.join(places, "row").select("document.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard of every document, from its metadata alone: texts are read once and never shuffled."""
-    documents = measured(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("text")
-    return hilbert_shards(documents).select(
+    return place_on_curve(materialize(measured(spark.read.parquet(f"{tables_dir}/documents.parquet")))).select(
         F.col("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

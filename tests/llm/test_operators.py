@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import (chat, class_lm, decontaminate, embedding_dedup, language_id, mixing, near_dedup, quality,
                          sharding, token_lengths)
@@ -252,7 +253,19 @@ def test_shards_are_equal_and_gapless(docs):
     slots = {s: sorted(r.slot for r in got if r.shard == s) for s in range(4)}
     assert len(got) == docs.count() and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     assert all(v == list(range(len(v))) for v in slots.values())
-    assert all(r.text_crc32 == zlib.crc32((r.text or "").encode()) for r in got)
+    assert sorted(map(str, (tuple(r)[:-2] for r in got))) == sorted(map(str, (tuple(r) for r in docs.collect())))
+
+
+def test_checksums_of_texts(docs):
+    got = sharding.measured(docs, "text").collect()
+    assert all((r.text_crc32, r.size) == (zlib.crc32((r.text or "").encode()), len((r.text or "").encode()) + 1) for r in got)
+
+
+def test_shards_keep_columns_of_any_name(docs):
+    clashing = docs.withColumns({c: F.lit(1) for c in ("size", "text_key", "row", "_place", "slot")})
+    got = sharding.hilbert_shards(clashing, 4)
+    assert got.columns == [*clashing.columns[:-1], "shard", "slot"]
+    assert {tuple(r) for r in got.select("size", "text_key", "row", "_place").collect()} == {(1, 1, 1, 1)}
 
 
 def test_planted_passages_are_found(spark):
