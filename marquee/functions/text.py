@@ -51,11 +51,31 @@ def _word_set_udf():
     return F.pandas_udf(run, ArrayType(StringType()))
 
 
+def _string_list_udf():
+    import json
+
+    def names(x):
+        try:
+            found = json.loads(x)
+        except (ValueError, RecursionError):
+            return None
+        if not isinstance(found, list) or not all(isinstance(name, str) for name in found):
+            return None
+        return [name.encode("utf-16", "surrogatepass").decode("utf-16", "replace") for name in found]
+
+    def run(s):
+        return s.map(lambda x: None if x is None else names(x))
+
+    return F.pandas_udf(run, ArrayType(StringType()))
+
+
 # NFKC + full case folding; NULL stays NULL.
 folded = _folded_udf()
 # NFKC + case folding, trimmed, each run of white space collapsed to one space.
 normalized_name = _normalized_name_udf()
 # Distinct, sorted words (maximal runs of letters and digits) of the folded text.
 word_set = _word_set_udf()
+# The strings of a JSON list of strings, escapes decoded; NULL for any other text (Spark's own reader takes numbers and more).
+string_list = _string_list_udf()
 
 WORD_PATTERN = re.compile(r"[^\W_]+")

@@ -143,6 +143,31 @@ def stream_latest_ratings(spark: SparkSession, source: str, out_dir: str, checkp
                          "tconst string, averageRating float, numVotes int, delivery_date date")
 
 
+# --- delivered titles matched with their ratings ------------------------------
+
+def title_match_updates(lines: DataFrame) -> DataFrame:
+    """Per title id with delivered details and a delivered rating: when each first arrived.
+
+    One stateful aggregate over both feeds.  Its state has no time limit, so an id waits for its other half as long
+    as it takes, and an older line that comes in later still moves a time back.
+    """
+    first = F.regexp_replace(F.substring_index("line", "\t", 1), r"\r\z", "")
+    kind = file_kind(F.col("path"))
+    rows = lines.where((F.col("line_no") > 1) & kind.isin("title.basics", "title.ratings") & first.rlike(r"^tt[0-9]+\z")).select(
+        first.alias("tconst"), kind.alias("kind"), "received_at")
+    times = rows.groupBy("tconst").agg(F.min(F.when(F.col("kind") == "title.basics", F.col("received_at"))).alias("details_at"),
+                                       F.min(F.when(F.col("kind") == "title.ratings", F.col("received_at"))).alias("rating_at"))
+    return times.where("details_at IS NOT NULL AND rating_at IS NOT NULL")
+
+
+def stream_match_titles_and_ratings(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """From when each delivered title can be reported: the arrival of its details, of its rating, and the later of both."""
+    run_to_changelog(title_match_updates(delivery_feed(spark, source, max_files_per_trigger)), out_dir, checkpoint_dir)
+    matched = current_table(spark, out_dir, ["tconst"], "tconst string, details_at timestamp, rating_at timestamp")
+    return matched.withColumn("complete_at", F.greatest("details_at", "rating_at"))
+
+
 # --- jobs over a folder of Parquet tables --------------------------------------
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -171,6 +196,11 @@ def run_stream_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
     return stream_latest_ratings(spark, as_glob(f"{tables_dir}/delivery_lines.parquet"), out, ck)
 
 
+def run_stream_match_titles_and_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _dirs(spark, "stream_match_titles_and_ratings")
+    return stream_match_titles_and_ratings(spark, as_glob(f"{tables_dir}/delivery_lines.parquet"), out, ck)
+
+
 STREAM_REGION_TITLE_COUNT_SQL = """
 SELECT region, count(*) AS names, count(DISTINCT titleId) AS titles FROM title_akas WHERE region IS NOT NULL GROUP BY region
 """
@@ -186,3 +216,12 @@ SELECT date_trunc('hour', received_at) AS hour_start, split_part(split_part(path
   count(*) AS lines
 FROM (SELECT DISTINCT path, line_no, received_at FROM delivery_lines) GROUP BY 1, 2
 """
+
+STREAM_MATCH_TITLES_AND_RATINGS_SQL = """
+WITH l AS (SELECT regexp_replace(split_part(line, chr(9), 1), '\\r$', '') AS tconst, split_part(split_part(path, '/', -1), '-', 1) AS kind,
+             received_at FROM delivery_lines WHERE line_no > 1),
+m AS (SELECT tconst, min(received_at) FILTER (kind = 'title.basics') AS details_at,
+        min(received_at) FILTER (kind = 'title.ratings') AS rating_at
+      FROM l WHERE regexp_full_match(tconst, 'tt[0-9]+') GROUP BY tconst)
+SELECT *, greatest(details_at, rating_at) AS complete_at FROM m WHERE details_at IS NOT NULL AND rating_at IS NOT NULL
+"""

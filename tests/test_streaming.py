@@ -93,3 +93,19 @@ def test_hourly_arrivals_count_very_late_lines(spark, tmp_path):
             "*", f"timestamp'{day} 05:00:00' AS received_at").coalesce(1).write.mode("append").parquet(source)
     got = jobs.stream_delivery_arrivals_hourly(spark, source, str(tmp_path / "out"), str(tmp_path / "ck"), 1)
     assert sorted((str(r.hour_start)[:10], r.lines) for r in got.collect()) == [("2026-10-10", 3), ("2026-10-20", 3)]
+
+
+def test_titles_meet_their_ratings_in_any_order(spark, data_root, tmp_path):
+    lines = spark.read.parquet(f"{data_root}/sf0.01/delivery_lines.parquet")
+    whole = jobs.stream_match_titles_and_ratings(
+        spark, jobs.as_glob(f"{data_root}/sf0.01/delivery_lines.parquet"), str(tmp_path / "o"), str(tmp_path / "c"))
+    expected = sorted(map(tuple, whole.collect()))
+    assert expected
+    late_first = lines.orderBy(F.desc("received_at"))
+    details = F.col("path").contains("title.basics")
+    for i, part in enumerate([late_first.where(~details), late_first.where(details).limit(100), lines.where(details)]):
+        part.coalesce(2).write.parquet(str(tmp_path / "feed" / str(i)))
+        # Each run resumes from the checkpoint, one file at a time.
+        found = jobs.stream_match_titles_and_ratings(
+            spark, f"{tmp_path}/feed/*", str(tmp_path / "out"), str(tmp_path / "ck"), max_files_per_trigger=1)
+    assert sorted(map(tuple, found.collect())) == expected
