@@ -104,7 +104,7 @@ def canonical_records(records: DataFrame, column: str = "record") -> DataFrame:
     parsed = records.select(conv_id.alias("conv_id"), F.from_json(F.col(column), RECORD).alias("r")).select("conv_id", "r.*")
     turns, name = F.lit(None), F.lit(None)
     for layout in reversed(LAYOUTS):
-        held = F.array(*[F.when(F.col(path.split("[]")[0]).isNotNull(), F.lit(path)) for path in sorted(layout.paths)])
+        held = F.array(*[F.when(_holds(path), F.lit(path)) for path in sorted(layout.paths)])
         same = F.sha2(F.array_join(held, "\n"), 256) == layout.fingerprint
         turns = F.when(same, F.expr(layout.turns)).otherwise(turns)
         name = F.when(same, F.lit(layout.name)).otherwise(name)
@@ -112,6 +112,13 @@ def canonical_records(records: DataFrame, column: str = "record") -> DataFrame:
     return _clean(parsed.withColumn("turns", F.coalesce("turns", F.expr("CAST(array() AS array<struct<role string, text string>>)"))))
 
 
+def _holds(path: str) -> Column:
+    """Whether a record has the field; one within a list must be there in some element, unless the list is empty."""
+    name, _, field = path.partition("[].")
+    held = F.col(name).isNotNull()
+    return held & ((F.size(name) == 0) | F.exists(name, lambda x: x[field].isNotNull())) if field else held
+
+
 def _clean(chats: DataFrame) -> DataFrame:
     return chats.withColumn("turns", F.expr(
         "transform(turns, t -> named_struct('role', coalesce(t.role, ''), 'text', coalesce(t.text, '')))"))

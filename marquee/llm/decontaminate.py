@@ -19,12 +19,15 @@ from marquee.session import materialize
 WIDTH = 5
 BLOCKS, BLOCK_BITS, BLOCK_ERRORS = 16, 16, 2
 BROADCAST_SHINGLES = 1_000_000
-UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+# Letters of scripts without spaces: Thai, Lao, Myanmar, Khmer, Japanese syllables and Chinese characters.
+UNSPACED = r"\u0E01-\u0EDF\u1000-\u109F\u1780-\u17DF\u3005-\u3007\u3041-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
 
 def _words(text: str) -> F.Column:
     """Lower-case runs of letters and digits; in scripts without spaces every letter is a run of its own."""
-    return F.array_remove(F.split(F.regexp_replace(F.lower(text), f"([{UNSPACED}])", " $1 "), r"[^\p{L}\p{N}]+"), "")
+    lower = F.lower(text)
+    apart = F.when(lower.rlike(f"[{UNSPACED}]"), F.regexp_replace(lower, f"([{UNSPACED}])", " $1 ")).otherwise(lower)
+    return F.array_remove(F.split(apart, r"[^\p{L}\p{N}]+"), "")
 
 
 def _shingle(words: str, at: str) -> str:
@@ -51,24 +54,28 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     five-word shingles, at least ``percent``/100).
 
     Each letter of a script without spaces, such as Chinese or Thai, counts as a word.
-    Null texts, and items of fewer than five words, match nothing.  Repeated
-    items are found under each of their ids.
+    Null texts and items without words match nothing.  Items of fewer than five words are found where their
+    words stand in the same order.  Repeated items are found under each of their ids.
     """
-    items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= WIDTH)
-    items = materialize(_fingerprint(items))
+    items = benchmark.select("item_id", _words("text").alias("words"))
+    short = materialize(items.where(F.size("words").between(1, WIDTH - 1)))
+    items = materialize(_fingerprint(items.where(F.size("words") >= WIDTH)))
     seeds = items.select("item_id", F.size("words").alias("n"), "words", F.posexplode("shingles").alias("q", "shingle")).select(
         "shingle", "q", "n", F.xxhash64(F.get("words", F.col("q") - 1)).alias("before")).distinct()
     seeds = materialize(seeds)
     if seeds.count() <= BROADCAST_SHINGLES:
         seeds = F.broadcast(seeds)
 
-    places = documents.select("doc_id", _words("text").alias("words")).where(F.size("words") >= WIDTH).select(
-        "doc_id", "words", F.explode(F.expr(f"sequence(0, size(words) - {WIDTH})")).alias("p"))
+    # Only places and hashes meet the items; words are fetched again for the few texts that have a hit.
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    places = texts.select("content", _words("text").alias("words")).where(F.size("words") >= WIDTH).select(
+        "content", "words", F.explode(F.expr(f"sequence(0, size(words) - {WIDTH})")).alias("p")).select(
+        "content", "p", F.expr(_shingle("words", "p")).alias("shingle"), F.expr("xxhash64(get(words, p - 1))").alias("last"))
     # A run of shared shingles yields one window: only the run's first place counts.
-    shared = places.withColumn("shingle", F.expr(_shingle("words", "p"))).join(seeds, "shingle").where(
-        "p = 0 OR q = 0 OR xxhash64(get(words, p - 1)) != before")
-    windows = shared.select("doc_id", F.greatest(F.col("p") - F.col("q"), F.lit(0)).alias("start"), F.expr(
-        "slice(words, greatest(p - q, 0) + 1, n + least(p - q, 0))").alias("words")).where(F.size("words") >= WIDTH)
+    hits = places.join(seeds, "shingle").where("p = 0 OR q = 0 OR last != before").select(
+        "content", F.expr("greatest(p - q, 0)").alias("start"), F.expr("n + least(p - q, 0)").alias("n"))
+    windows = texts.join(materialize(hits.distinct()), "content").select("doc_id", "start", F.slice(
+        _words("text"), F.col("start") + 1, F.col("n")).alias("words")).where(F.size("words") >= WIDTH)
     windows = materialize(windows.withColumn("content", F.xxhash64("words")))
 
     # Passages that many documents share are fingerprinted and verified once.
@@ -85,12 +92,26 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     alike = materialize(pairs.where(100 * F.col("common") >= percent * F.col("either")).select(
         "content", "item_id", (F.col("common") / F.col("either")).alias("similarity")))
 
+    found = windows.select("doc_id", "start", "content", F.size("words").alias("n_words")).join(alike, "content").select(
+        "doc_id", "item_id", "start", "n_words", "similarity")
+    if not short.isEmpty():
+        found = found.unionByName(_short_leaks(documents, short))
     best = F.max_by(F.struct("start", "n_words"), F.struct("similarity", -F.col("start"), "n_words"))
-    return windows.select("doc_id", "start", "content", F.size("words").alias("n_words")).join(alike, "content").groupBy(
-        "doc_id", "item_id").agg(best.alias("at"), F.max("similarity").alias("similarity")).select(
+    return found.groupBy("doc_id", "item_id").agg(best.alias("at"), F.max("similarity").alias("similarity")).select(
         "doc_id", "item_id", F.col("at.start").alias("start_word"), F.col("at.n_words").alias("n_words"), "similarity")
 
 
+def _short_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Where documents have the very words of items that are too short for shingles."""
+    sizes = sorted(r.n for r in items.select(F.size("words").alias("n")).distinct().collect())  # at most WIDTH - 1
+    runs = " , ".join(f"transform(sequence(1, size(words) - {n - 1}), p -> struct(p - 1 AS start, slice(words, p, {n}) AS words))"
+                      if n == 1 else f"IF(size(words) < {n}, array(), transform(sequence(1, size(words) - {n - 1}), "
+                      f"p -> struct(p - 1 AS start, slice(words, p, {n}) AS words)))" for n in sizes)
+    places = documents.select("doc_id", _words("text").alias("words")).where("size(words) > 0").select(
+        "doc_id", F.explode(F.expr(f"concat({runs})")).alias("at")).select("doc_id", "at.*")
+    return places.join(items, "words").select("doc_id", "item_id", "start", F.size("words").alias("n_words"), F.lit(1.0).alias("similarity"))
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """The documents, with all their columns, in which ``find_leaks`` finds no benchmark item.  Rows without doc_id stay."""
     leaks = materialize(find_leaks(documents, benchmark, percent).select("doc_id").distinct())

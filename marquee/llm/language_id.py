@@ -23,6 +23,7 @@ from marquee.session import materialize
 
 ORDER = 4
 SAMPLE_PER_LANGUAGE = 2000
+HIGHEST = (1 << 63) - 1
 _CHARS = 1 << 19
 _table: list[np.ndarray] = []
 
@@ -212,6 +213,11 @@ class LanguageModel:
         return lang, np.where(lettered, score, 0.0), known
 
 
+def highest_hash(sample: int, texts: int) -> int:
+    """The 63-bit hash up to which about ``sample`` of so many texts lie."""
+    return HIGHEST if sample >= texts else HIGHEST * sample // texts
+
+
 def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from (text, lang) rows: about ``sample`` different texts of each language, or all it has, spread by a hash.
 
@@ -224,9 +230,9 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -
     sizes = {r.lang: r.n for r in different.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         raise ValueError("no labelled text to learn from")
-    spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    limit = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(1_000_000 * min(1.0, sample / n)))])
-    chosen = materialize(rows.where(spread < limit[F.col("lang")]).distinct().withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5))))
+    spread = F.xxhash64("text").bitwiseAND(F.lit(HIGHEST))
+    limit = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, highest_hash(sample, n))])
+    chosen = materialize(rows.where(spread <= limit[F.col("lang")]).distinct().withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5))))
     teach = chosen.where("part > 0")
     if len({r.lang for r in teach.select("lang").distinct().collect()}) < len(sizes):
         teach = chosen
@@ -266,8 +272,18 @@ def held_out(parts: int, part: int = 2) -> Column:
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Languages of the documents table, learned from three quarters of it.  No labelled text: no rows."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    model = fit_language_model(documents.where(~held_out(4)))
-    return identify_languages(documents, model).select(
-        "doc_id", held_out(4).alias("held_out"), "lang_pred", "score", "recognised")
+    """Languages of the documents table, learned from three quarters of it."""
+    return languages_learned_within(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def languages_learned_within(documents: DataFrame) -> DataFrame:
+    """Predict every document's language from those of the documents that are not held out.
+
+    Where none of these has both text and ``lang``, there is no language to choose: all are ``und``, with score 0.
+    """
+    columns = ["doc_id", held_out(4).alias("held_out"), "lang_pred", "score", "recognised"]
+    labelled = documents.where(~held_out(4)) if "lang" in documents.columns else documents.limit(0).withColumn("lang", F.lit(""))
+    if labelled.where("text IS NOT NULL AND lang IS NOT NULL").isEmpty():
+        return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
+                                F.lit(False).alias("recognised")).select(*columns)
+    return identify_languages(documents, fit_language_model(labelled)).select(*columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,9 +22,21 @@ from marquee.session import materialize
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 BAND = 1024
+# White space as the split pattern knows it.  Runs too long for the pattern's matcher are encoded apart.
+SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _encoders: dict[int, object] = {}
 
 
+def token_count(encoding, text: str) -> int:
+    """Tokens of a text.  As in the pattern, a run of white space leaves its last character to the word behind it."""
+    count, at = 0, 0
+    for run in SPACES.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        count += len(encoding.encode_ordinary(text[at : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end]))
+        at = end
+    return count + len(encoding.encode_ordinary(text[at:]))
+
+
 def _lengths(vocabulary: bytes, split: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
@@ -32,11 +45,11 @@ def _lengths(vocabulary: bytes, split: str):
         if key not in _encoders:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
             _encoders[key] = tiktoken.Encoding("lengths", pat_str=split, mergeable_ranks=ranks, special_tokens={})
-        encode = _encoders[key].encode_ordinary
+        encoding = _encoders[key]
         for batch in batches:
             yield pa.RecordBatch.from_arrays([
                 batch.column(0),
-                pa.array([len(encode(t.as_py())) if t.is_valid else 0 for t in batch.column(1)], pa.int64())],
+                pa.array([token_count(encoding, t.as_py()) if t.is_valid else 0 for t in batch.column(1)], pa.int64())],
                 ["doc_id", "length"])
     return run
 

@@ -1,5 +1,6 @@
 """Training-data operators against brute force, exact round trips and held-out accuracy, on rows made up here."""
 
+import base64
 import itertools
 import math
 import random
@@ -278,8 +279,54 @@ def test_planted_passages_are_found(spark):
     docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(texts)], DOCS)
     bench = spark.createDataFrame(items, "item_id bigint, text string")
     got = {(r.doc_id, r.item_id): (r.start_word, r.similarity) for r in decontaminate.find_leaks(docs, bench).collect()}
-    assert got == {(1, 0): (0, 1.0), (2, 3): (9, 1.0), (3, 4): (5, 1.0)}
-    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()) == [0, 4, 5, 6]
+    assert got == {(1, 0): (0, 1.0), (2, 3): (9, 1.0), (3, 4): (5, 1.0), (5, 6): (0, 1.0)}
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()) == [0, 4, 6]
+
+
+def test_short_items_are_found_by_their_very_words(spark):
+    items = [(0, "Yes!"), (1, "one two"), (2, "..."), (3, "one two"), (4, "a b c d")]
+    texts = ["yes", "No, one TWO three one two", "two one", "", None, "x a b c d", "a b c"]
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(texts)], DOCS)
+    got = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.n_words) for r in got) == [(0, 0, 0, 1), (1, 1, 1, 2), (1, 3, 1, 2), (5, 4, 1, 4)]
+
+
+def test_shuffled_shingles_find_the_same(spark, docs, monkeypatch):
+    bench = docs.where(f"doc_id >= {len(ODD)} AND doc_id % 5 = 0").select(F.col("doc_id").alias("item_id"), "text")
+    found = [sorted(map(str, decontaminate.find_leaks(docs, bench).collect()))]
+    monkeypatch.setattr(decontaminate, "BROADCAST_SHINGLES", 0)
+    assert sorted(map(str, decontaminate.find_leaks(docs, bench).collect())) == found[0]
+
+
+def test_no_language_is_lost_in_large_tables():
+    for texts in (1, 2_000, 10**6, 10**11, 10**15):
+        share = (language_id.highest_hash(2_000, texts) + 1) / 2**63
+        assert share == pytest.approx(min(1, 2_000 / texts), rel=1e-3)
+
+
+def test_languages_without_labels(docs):
+    for unlabelled in (docs.drop("lang"), docs.withColumn("lang", F.lit(None).cast("string")), docs.limit(0)):
+        got = language_id.languages_learned_within(unlabelled).collect()
+        assert len(got) == unlabelled.count() and {(r.lang_pred, r.score) for r in got} <= {("und", 0.0)}
+
+
+def test_records_are_known_by_their_nested_fields(spark):
+    # Made-up records: the second has the fields of one layout under the name of another.
+    records = ['{"messages": [{"role": "user", "content": "a"}]}', '{"messages": [{"from": "user", "value": "a"}]}', '{"messages": []}']
+    got = chat.canonical_records(spark.createDataFrame([(r,) for r in records], "record string")).collect()
+    assert [(r.layout, len(r.turns)) for r in got] == [("messages", 1), (None, 0), ("messages", 0)]
+
+
+def test_long_white_space_is_encoded_apart():
+    import os
+    import tiktoken
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_lengths.VOCABULARY), "rb") as f:
+        ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, f)}
+    encoding = tiktoken.Encoding("test", pat_str=token_lengths.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    for text in ("a" + " " * 12_000 + "b c", "x\n" + "\n \t" * 5_000 + "\n.", " " * 15_000, "\u3000" * 11_000 + "1"):
+        assert token_lengths.token_count(encoding, text) == len(encoding.encode_ordinary(text))
+    assert token_lengths.token_count(encoding, " " * 1_000_000 + "x") > 1
 
 
 def test_passages_without_spaces_are_found(spark):
