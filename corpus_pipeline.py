@@ -8,6 +8,7 @@ so a lost executor repeats part of one stage only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.llm.decontaminate import drop_contaminated
 from marquee.llm.mixing import domain, mix_sources
@@ -38,8 +39,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents chosen so that tokens come as near to WEIGHTS as they can without repeating any."""
-    mixed = mix_sources(docs.withColumn("domain", domain()), ["domain", "lang", "source"], WEIGHTS, TOKEN_SHARE, max_epochs=1)
-    return mixed.select(*docs.columns)
+    # The document travels as one value, so that no column of its own meets those of the mixture.
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text", "lang", "source",
+                       (F.col("domain") if "domain" in docs.columns else domain()).alias("domain"))
+    return mix_sources(rows, ["domain", "lang", "source"], WEIGHTS, TOKEN_SHARE, max_epochs=1).select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
