@@ -150,18 +150,28 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         F.min("node").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1"))
     members = materialize(index.join(buckets, "bucket").where("node != first"))
     sketches = nodes.select("node", "n", *CARRIED[:4])
-    both = members.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    for side in ("a", "b"):
-        both = both.join(sketches.select(F.col("node").alias(side), F.struct("n", *CARRIED[:4]).alias(f"of_{side}")), side)
-    near = materialize(both.where(_close("of_a", "of_b", percent)).select("a", "b"))
-    links = materialize(_confirmed(documents, near, width, percent))
-    components = materialize(connected_components(links))
 
-    # What this leaves open: nodes outside the component of their bucket's first node.
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Of the pairs (a, b), those that are close by their sketches and similar by their full sets."""
+        for side in ("a", "b"):
+            pairs = pairs.join(sketches.select(F.col("node").alias(side), F.struct("n", *CARRIED[:4]).alias(f"of_{side}")), side)
+        near = materialize(pairs.where(_close("of_a", "of_b", percent)).select("a", "b"))
+        return materialize(_confirmed(documents, near, width, percent))
+
     def placed(rows: DataFrame, node: str, component: str) -> DataFrame:
         labels = components.select(F.col("node").alias(node), F.col("component").alias(component))
         return rows.join(labels, node, "left").withColumn(component, F.coalesce(component, node))
 
+    # A node meets the smallest of its buckets' first nodes, then those that this has not connected it with.
+    links = linked(members.groupBy("node").agg(F.min("first").alias("a")).select("a", F.col("node").alias("b")))
+    components = materialize(connected_components(links))
+    apart = placed(placed(members.select("first", "node").distinct(), "first", "whole"), "node", "component").where("whole != component")
+    apart = linked(apart.select(F.col("first").alias("a"), F.col("node").alias("b")))
+    if not apart.isEmpty():
+        links = links.unionByName(apart)
+        components = materialize(connected_components(links))
+
+    # What this leaves open: nodes outside the component of their bucket's first node.
     crowded = placed(placed(members.where("size > 2"), "first", "whole"), "node", "component")
     crowded = materialize(crowded.select("bucket", "node", "component", (F.col("component") != F.col("whole")).alias("outside")))
     open_buckets = materialize(crowded.where("outside").select("bucket").distinct())
