@@ -1,8 +1,8 @@
 """Learning a title's average rating from its type, year, runtime, genres and credits (Spark ML).
 
-Features are built with DataFrame joins and aggregates; the model is a
-gradient-boosted tree regressor trained by Spark ML, so both feature building
-and training are distributed.  Titles are split into training and held-out
+Features are built with DataFrame joins and aggregates; the model is a ridge
+regression, or gradient-boosted trees on request, trained by Spark ML, so both
+feature building and training are distributed.  Titles are split into training and held-out
 sets by a hash of their id, so the split is stable across runs and data
 growth.
 """
@@ -19,6 +19,7 @@ from marquee.catalog import Catalog
 from marquee.functions.lists import split_list
 from marquee.session import materialize
 
+MOST_GENRES = 1 << 20  # different genre tokens that the model can tell apart
 NUMERIC = ["year", "year_missing", "runtime", "runtime_missing", "cast_size", "directors", "writers", "is_adult"]
 
 
@@ -63,7 +64,7 @@ def rating_pipeline(kind: str = "gbt", max_iter: int = 40, max_depth: int = 3, s
     return Pipeline(stages=[
         StringIndexer(inputCol="type", outputCol="type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),
-        CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0, vocabSize=1 << 20),
+        CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0, vocabSize=MOST_GENRES),
         VectorAssembler(inputCols=["type_vec", "genre_vec", *NUMERIC], outputCol="features"),
         reg,
     ])
@@ -73,9 +74,13 @@ def rating_prediction_model(title_basics: DataFrame, title_ratings: DataFrame, t
                             title_crew: DataFrame, kind: str = "linear") -> DataFrame:
     """Train on the training split and predict every rated title.
 
-    Output: tconst, split ('train' or 'test'), averageRating, prediction.
+    Output: tconst, split ('train' or 'test'), averageRating, prediction.  Raises ValueError when there
+    are more different genre tokens than the model can tell apart.
     """
     feats = materialize(rating_features(title_basics, title_ratings, title_principals, title_crew), "rating_features")
+    genres = feats.select(F.explode("genre_list").alias("genre")).distinct().count()
+    if genres > MOST_GENRES:
+        raise ValueError(f"{genres} different genre tokens, but at most {MOST_GENRES} can be told apart")
     model = rating_pipeline(kind).fit(feats.where(F.col("split") == "train"))
     return model.transform(feats).select("tconst", "split", F.col("label").alias("averageRating"), "prediction")
 

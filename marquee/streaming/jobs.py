@@ -60,10 +60,14 @@ def region_title_count_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_region_title_count(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Names and distinct titles per region, maintained over the localized-name feed."""
+    """Names and distinct titles per region, maintained over the localized-name feed.
+
+    ``<out_dir>/regions`` holds the counts as of the last run; an interrupted run leaves the next one to write it anew.
+    """
     feed = table_feed(spark, source, "title_akas", max_files_per_trigger)
     run_to_changelog(region_title_count_updates(feed), out_dir, checkpoint_dir)
-    return region_title_count_result(spark, out_dir)
+    region_title_count_result(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir}/regions")
+    return spark.read.schema("region string, names bigint, titles bigint").parquet(f"{out_dir}/regions")
 
 
 # --- rating statistics per genre ---------------------------------------------

@@ -156,3 +156,9 @@ def test_near_duplicates_at_exactly_the_threshold(spark):
     titles = spark.createDataFrame([("tt1", "movie", "one two three four"), ("tt2", "movie", "one two three four five")],
                                    "tconst string, titleType string, primaryTitle string")
     assert [(r.tconst_a, r.tconst_b) for r in near_duplicate_titles(titles).collect()] == [("tt1", "tt2")]
+
+
+def test_too_many_genres_are_refused(spark, data_root, monkeypatch):
+    monkeypatch.setattr(model, "MOST_GENRES", 3)
+    with pytest.raises(ValueError, match="genre tokens"):
+        model.run_rating_prediction_model(spark, f"{data_root}/sf0.001")

@@ -21,6 +21,7 @@ def test_region_counts_survive_restart(spark, data_root, tmp_path):
     exp = akas.where(F.col("region").isNotNull()).groupBy("region").agg(
         F.count(F.lit(1)).alias("names"), F.countDistinct("titleId").alias("titles"))
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, exp.collect()))
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/regions").collect())) == sorted(map(tuple, exp.collect()))
     again = jobs.stream_region_title_count(spark, str(src) + "/*", out, ck)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, exp.collect()))
 
