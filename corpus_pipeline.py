@@ -15,7 +15,7 @@ from marquee.llm.mixing import domain, mix_sources
 from marquee.llm.near_dedup import drop_near_duplicates
 from marquee.llm.quality import fit_quality, keep_good
 from marquee.llm.sharding import hilbert_shards
-from marquee.session import materialize
+from marquee.session import materialize_only
 
 # Prose and tables nine to one, all languages and sources alike; the budget is nine tenths of the tokens there are.
 WEIGHTS = {("prose",): 9.0, ("tables",): 1.0}
@@ -60,8 +60,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages, applied to the documents table."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir))
-    return docs
+    """All stages, applied to the documents table.  A stage's result is removed once the next one is written."""
+    def after(stages: int) -> DataFrame:
+        if stages == 0:
+            return spark.read.parquet(f"{tables_dir}/documents.parquet")
+        stage = STAGES[stages - 1][1]
+        return materialize_only(spark, lambda: stage(spark, after(stages - 1), tables_dir))
+
+    return after(len(STAGES))

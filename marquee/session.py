@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)  # tables to be removed by materialize_only
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
@@ -53,5 +57,27 @@ def materialize(df: DataFrame, *parts: str) -> DataFrame:
     and computes ``df`` once (a checkpoint computes it twice unless cached).
     """
     path = fresh_dir(df.sparkSession, "tables", *parts)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_only(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``make`` returns, then remove the tables that it materialized on the way.
+
+    Nothing else may read those tables afterwards.  Tables written by threads that ``make`` starts stay.
+    """
+    passing: list[str] = []
+    outer = _passing.set(passing)
+    try:
+        result = make()
+        _passing.reset(outer)
+        outer = None
+        return materialize(result)
+    finally:
+        if outer is not None:
+            _passing.reset(outer)
+        for path in passing:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from marquee import session
 from marquee.plans import export
 from marquee.sources.csv import read_lines, write_csv
 from marquee.sources.tsv import scan_tsv
@@ -100,3 +101,26 @@ def test_reports_from_tsv_files_equal_reports_from_parquet(spark, data_root, tmp
     a, b = export.report_set(tsv), export.report_set(parquet)
     for name in a:
         assert sorted(map(tuple, a[name].collect()), key=str) == sorted(map(tuple, b[name].collect()), key=str), name
+
+
+def test_only_the_result_stays(spark, tmp_path):
+    def make():
+        inner = session.materialize_only(spark, lambda: session.materialize(spark.range(5)))
+        made.extend([inner, session.materialize(inner.where("id > 1"))])
+        return made[-1]
+
+    made = []
+    assert session.materialize_only(spark, make).count() == 3
+    for table in made:
+        with pytest.raises(Exception, match="exist"):
+            table.count()
+
+    def stopped():
+        made.append(session.materialize(spark.range(5)))
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        session.materialize_only(spark, stopped)
+    with pytest.raises(Exception, match="exist"):
+        made[-1].count()
+    assert session.materialize(spark.range(2)).count() == 2
