@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.words import mix, shingle_sets, word_runs
 from marquee.operators.graph import connected_components
-from marquee.session import materialize
+from marquee.session import materialize, materialize_only
 
 CHUNKS, CHUNK = 7, 5
 POSITIONS = CHUNKS * CHUNK
@@ -135,6 +135,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     share a doc_id count as one document.  A row without doc_id takes the
     component of documents with its very text, else null, and then stays.
     """
+    spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = materialize(documents.mapInArrow(
         _sign(width), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, "
@@ -155,8 +156,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         """Of the pairs (a, b), those that are close by their sketches and similar by their full sets."""
         for side in ("a", "b"):
             pairs = pairs.join(sketches.select(F.col("node").alias(side), F.struct("n", *CARRIED[:4]).alias(f"of_{side}")), side)
-        near = materialize(pairs.where(_close("of_a", "of_b", percent)).select("a", "b"))
-        return materialize(_confirmed(documents, near, width, percent))
+        return confirmed(pairs.where(_close("of_a", "of_b", percent)).select("a", "b"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """Full sets are about as large as the texts, so they are removed once the pairs are known."""
+        return materialize_only(spark, lambda: _confirmed(documents, materialize(pairs), width, percent))
+
+    def connected(pairs: DataFrame) -> DataFrame:
+        return materialize_only(spark, lambda: connected_components(pairs))
 
     def placed(rows: DataFrame, node: str, component: str) -> DataFrame:
         labels = components.select(F.col("node").alias(node), F.col("component").alias(component))
@@ -164,12 +171,12 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     # A node meets the smallest of its buckets' first nodes, then those that this has not connected it with.
     links = linked(members.groupBy("node").agg(F.min("first").alias("a")).select("a", F.col("node").alias("b")))
-    components = materialize(connected_components(links))
+    components = connected(links)
     apart = placed(placed(members.select("first", "node").distinct(), "first", "whole"), "node", "component").where("whole != component")
     apart = linked(apart.select(F.col("first").alias("a"), F.col("node").alias("b")))
     if not apart.isEmpty():
         links = links.unionByName(apart)
-        components = materialize(connected_components(links))
+        components = connected(links)
 
     # What this leaves open: nodes outside the component of their bucket's first node.
     crowded = placed(placed(members.where("size > 2"), "first", "whole"), "node", "component")
@@ -180,9 +187,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         ["l.bucket = r.bucket", "l.component != r.component", _close("l", "r", percent), _first_shared("l", "r")])))
     rest = materialize(rest.select(F.expr("least(l.node, r.node)").alias("a"), F.expr("greatest(l.node, r.node)").alias("b")).distinct())
     if not rest.isEmpty():
-        more = materialize(_confirmed(documents, rest, width, percent))
+        more = confirmed(rest)
         if not more.isEmpty():
-            components = connected_components(links.unionByName(more))
+            components = connected(links.unionByName(more))
 
     placed_classes = materialize(classes.join(components, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component")))
@@ -197,7 +204,8 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
 
     Of rows that share a doc_id one stays.  Rows without doc_id cannot be told apart and all stay.
     """
-    groups = materialize(near_duplicates(documents, width, percent).select("doc_id", "kept").where("doc_id IS NOT NULL"))
+    groups = materialize_only(documents.sparkSession, lambda: near_duplicates(documents, width, percent).select(
+        "doc_id", "kept").where("doc_id IS NOT NULL"))
     dropped = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept").select("doc_id")
     repeated = materialize(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     rest = documents.join(materialize(dropped), "doc_id", "left_anti")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.session import materialize
+from marquee.session import materialize, materialize_only
 
 BITS = 5
 
@@ -89,7 +89,8 @@ def hilbert_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
     rows = materialize(documents.drop("shard", "slot").select(
         F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
     slim = rows.select("row", *[f"document.{c}" for c in ("doc_id", "text", "lang", "source")])
-    places = materialize(place_on_curve(materialize(measured(slim, "row")), shards).select("row", "shard", "slot"))
+    places = materialize_only(documents.sparkSession, lambda: place_on_curve(
+        materialize(measured(slim, "row")), shards).select("row", "shard", "slot"))
     return rows.join(places, "row").select("document.*", "shard", "slot")
 
 
