@@ -1,6 +1,7 @@
 """Approximate statistics within their stated bounds, title search, near duplicates and the rating model."""
 
 import itertools
+import random
 import re
 import unicodedata
 
@@ -158,6 +159,28 @@ def test_near_duplicates_at_exactly_the_threshold(spark):
     assert [(r.tconst_a, r.tconst_b) for r in near_duplicate_titles(titles).collect()] == [("tt1", "tt2")]
 
 
+@pytest.mark.parametrize("long_name", [4, 9, 32])
+def test_near_duplicates_of_any_length(spark, monkeypatch, long_name):
+    monkeypatch.setattr(search, "LONG_NAME", long_name)
+    draw = random.Random(long_name)
+    names = {}
+    for i in range(60):  # made-up names, each with variants that lack or add words
+        words = draw.sample([f"w{n}" for n in range(60)], draw.randint(3, 40))
+        names |= {f"t{i:02}a": words, f"t{i:02}b": words[draw.randint(0, 2):], f"t{i:02}c": [*words, "more"], f"t{i:02}d": [*words[1:], "x", "y"]}
+    names = {t: set(words) for t, words in names.items() if len(words) > 2}
+    expected = {(a, b) for a, b in itertools.combinations(sorted(names), 2) if 5 * len(names[a] & names[b]) >= 4 * len(names[a] | names[b])}
+    titles = spark.createDataFrame([(t, "movie", " ".join(words)) for t, words in names.items()], "tconst string, titleType string, primaryTitle string")
+    assert sorted((r.tconst_a, r.tconst_b) for r in search.near_duplicate_titles(titles).collect()) == sorted(expected)
+
+
+def test_names_of_common_words_are_not_compared(spark):
+    # Made-up names: every word stands in 36 or more of them, but no two names are similar.
+    sets = [(f"{i:03}", [f"a{i % 6}", f"b{i // 6 % 6}", f"c{i // 36}", "of", "the"]) for i in range(216)]
+    keys = search.rare_word_keys(spark.createDataFrame(sets, "name string, words array<string>"), 4, 5)
+    pairs = keys.groupBy("key").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    assert pairs <= 216 * 215 / 2 / 10
+
+
 def test_too_many_genres_are_refused(spark, data_root, monkeypatch):
     monkeypatch.setattr(model, "MOST_GENRES", 3)
     with pytest.raises(ValueError, match="genre tokens"):
