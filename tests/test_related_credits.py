@@ -98,6 +98,37 @@ def test_suggestions_equal_brute_force(titles):
     assert set(map(tuple, search.title_suggestions(*titles, k=1).collect())) == expected
 
 
+def test_suggestions_of_names_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(search, "SUGGESTIONS_PER_TASK", 50)
+    draw = random.Random(5)
+    names = [(f"t{draw.randint(0, 90):02}", "".join(draw.choice("ab ") for _ in range(draw.randint(1, 7)))) for _ in range(400)]  # made up
+    known = {f"t{i:02}": draw.choice([None, "A", "ab"]) for i in range(80)}
+    votes = {t: draw.choice([None, 0, 5, 9]) for t in known if t[-1] != "3"}
+    begins = defaultdict(set)
+    for t, name in names + [(t, n) for t, n in known.items() if n]:
+        name = re.sub(r"\s+", " ", name.casefold()).strip()
+        for i in range(1, len(name) + 1):
+            begins[name[:i]] |= {t} & set(known)
+    expected = set()
+    for prefix, found in begins.items():
+        ranked = sorted(found, key=lambda t: (votes.get(t) is None, -(votes.get(t) or 0), t))
+        expected |= {(prefix, i, t, known[t], votes.get(t)) for i, t in enumerate(ranked[:3], 1)}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = search.title_suggestions(
+            spark.createDataFrame([(t, n, None) for t, n in known.items()], "tconst string, primaryTitle string, originalTitle string"),
+            spark.createDataFrame(names, "titleId string, title string"), spark.createDataFrame(list(votes.items()), "tconst string, numVotes int"), k=3)
+        rows = [tuple(r) for r in found.collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(rows) == len(set(rows)) and set(rows) == expected
+
+
+def test_neighbours_in_the_alphabet_lie_in_one_folder(spark, titles, tmp_path):
+    search.write_suggestion_index(search.title_suggestions(*titles).where("prefix LIKE 'xx%'"), str(tmp_path))
+    assert len(list(tmp_path.glob("bucket=*"))) == 1
+
+
 def test_a_lookup_reads_one_folder(spark, titles, tmp_path):
     search.write_suggestion_index(search.title_suggestions(*titles), str(tmp_path))
     found = search.suggest_titles(spark, str(tmp_path), "  STRAS")
