@@ -57,9 +57,9 @@ def _sign(width: int):
                 full = sizes > 0
                 at = bounds[:-1][full]
                 if len(at):
-                    for k in range(POSITIONS):
+                    for k in range(POSITIONS):  # mixed, as the leading bits of a long text's minimum are all zero
                         lowest = np.minimum.reduceat((values ^ _FLIP[k]) * _MULTIPLY[k], at)
-                        chunks[k // CHUNK, full] |= lowest >> np.uint64(64 - BITS) << np.uint64(k % CHUNK * BITS)
+                        chunks[k // CHUNK, full] |= mix(lowest) >> np.uint64(64 - BITS) << np.uint64(k % CHUNK * BITS)
                     for k in range(SKETCH_BITS):
                         lowest = np.minimum.reduceat((values ^ _FLIP[POSITIONS + k]) * _MULTIPLY[POSITIONS + k], at)
                         sketch[k % 2, full] |= (mix(lowest) & np.uint64(1)) << np.uint64(k // 2)

@@ -75,6 +75,14 @@ def test_near_duplicates_match_all_pairs(docs, width, percent):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(n for n, c in want.items() if n == c)
 
 
+def test_long_texts_without_common_shingles_share_no_bucket():
+    rng = random.Random(8)
+    texts = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array([prose(rng, 4000, "abcdefghij") for _ in range(40)])], ["doc_id", "text"])
+    signed = pa.Table.from_batches(near_dedup._sign(3)(iter([texts])))
+    for slot, (chunk, mask) in enumerate(near_dedup._SLOTS):
+        assert len({value & mask for value in signed[chunk].to_pylist()}) == 40, slot
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 8))
