@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
 from marquee.functions.lists import split_list
-from marquee.session import job_dir
+from marquee.session import job_dir, materialize
 
 
 def list_pairs(rows: DataFrame, key: str, column: str, token: str) -> DataFrame:
@@ -41,11 +41,16 @@ def relational_tables(t: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, lis
 
 
 def check_references(rows: DataFrame, references: dict[str, DataFrame]) -> DataFrame:
-    """Adds ``missing``, the columns whose value is not in the one column of their table, and ``refused``."""
+    """Adds ``missing``, the columns whose value is not in the one column of their table, and ``refused``.
+
+    The values that a table lacks are found first, on distinct values alone.  They are few as a rule, and rows are then not shuffled for them.
+    """
     for column, keys in references.items():
-        keys = keys.select(F.col(keys.columns[0]).alias(f"_{column}")).distinct()
-        rows = rows.join(keys, F.col(column) == F.col(f"_{column}"), "left")
-    missing = F.array_compact(F.array(*[F.when(F.col(f"_{c}").isNull(), c) for c in references]).cast("array<string>"))
+        keys = keys.select(F.col(keys.columns[0]).alias(column))
+        lost = materialize(rows.select(column).distinct().join(keys, column, "left_anti"), "references")
+        lost = lost.select(F.col(column).alias("_value"), F.lit(True).alias(f"_{column}"))
+        rows = rows.join(lost, F.col(column).eqNullSafe(F.col("_value")), "left").drop("_value")
+    missing = F.array_compact(F.array(*[F.when(F.col(f"_{c}"), c) for c in references]).cast("array<string>"))
     return rows.withColumns({"missing": missing, "refused": F.size(missing) > 0}).drop(*[f"_{c}" for c in references])
 
 

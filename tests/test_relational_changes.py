@@ -9,6 +9,7 @@ from marquee import schemas
 from marquee.catalog import Catalog
 from marquee.plans import changes, refresh, relational, trending
 from marquee.plans.export import report_set
+from marquee.session import materialize
 
 LINES = "path string, line_no bigint, line string, received_at timestamp"
 NOON = datetime.datetime(2026, 10, 5, 12)
@@ -71,3 +72,16 @@ def test_trending_over_gaps_and_late_lines(spark):
         (4, 1, "tt1", "One", 130, 20), (4, 2, "tt2", None, 7, 7)]
     with pytest.raises(ValueError):
         trending.trending_titles(out, out, out, days=0)
+
+
+def test_rows_are_not_shuffled_to_find_missing_titles(spark):
+    titles = materialize(spark.range(50_000).selectExpr("CAST(id AS string) AS tconst"))
+    rows = spark.createDataFrame([("7",), ("x",), (None,)], "titleId string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        checked = relational.check_references(rows, {"titleId": titles})
+        assert "SortMergeJoin" not in checked._jdf.queryExecution().executedPlan().toString()
+        assert {(r.titleId, *r.missing) for r in checked.collect()} == {("7",), ("x", "titleId"), (None, "titleId")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
