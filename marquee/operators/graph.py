@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_root, materialize
+from marquee.session import materialize, materialize_by
 
 
 def _normalize(edges: DataFrame) -> DataFrame:
@@ -66,14 +66,16 @@ def bfs_hops(bipartite: DataFrame, source: str, node: str = "nconst", via: str =
     Works on the bipartite (node, via) rows directly: each round moves from the
     frontier's via values to their nodes, and never revisits a via value or a
     node, so the total work is linear in the input and no node pairs are built.
+    The rows are kept in buckets of either column, so that rounds shuffle only what they reach.
     Output: node, hops (source has 0).  A source absent from the input gives no rows.
     """
-    checkpoint_root(bipartite.sparkSession)
-    links = bipartite.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
-    start = links.where(F.col("n") == source).select("n").distinct().withColumn("hops", F.lit(0)).checkpoint()
+    links = materialize_by(bipartite.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct(), "n", "hops")
+    by_via = materialize_by(links, "v", "hops")
+    start = links.where(F.col("n") == source).select("n").distinct().withColumn("hops", F.lit(0))
+    start = materialize_by(start, "n", "hops")
     if start.isEmpty():
         return start.select(F.col("n").alias(node), "hops")
-    # Visited nodes and via values are kept as one checkpointed set per hop;
+    # Visited nodes and via values are kept as one table per hop;
     # their union is a union of scans.  A hop's neighbours are at most one hop nearer or
     # farther, so new nodes are told from the last two levels and new via values from the last one.
     levels, via_levels, frontier, hop = [start], [], start.select("n"), 0
@@ -82,11 +84,11 @@ def bfs_hops(bipartite: DataFrame, source: str, node: str = "nconst", via: str =
         vias = links.join(frontier, "n", "left_semi").select("v").distinct()
         for seen in via_levels[-1:]:
             vias = vias.join(seen, "v", "left_anti")
-        vias = vias.checkpoint()
-        reached = links.join(vias, "v", "left_semi").select("n").distinct()
+        vias = materialize_by(vias, "v", "hops")
+        reached = by_via.join(vias, "v", "left_semi").select("n").distinct()
         for seen in levels[-2:]:
             reached = reached.join(seen.select("n"), "n", "left_anti")
-        reached = reached.withColumn("hops", F.lit(hop)).checkpoint()
+        reached = materialize_by(reached.withColumn("hops", F.lit(hop)), "n", "hops")
         if reached.isEmpty():
             break
         levels.append(reached)

@@ -7,6 +7,7 @@ import pytest
 
 from marquee.operators.graph import connected_components
 from marquee.plans import network
+from marquee.session import materialize_by
 
 
 def _graph(rows):
@@ -130,3 +131,16 @@ def test_huge_cast_forms_few_pairs(spark):
     ranks = network.person_pagerank(rows).collect()
     assert len(ranks) == 20_000 and {r.degree for r in ranks} == {19_999}
     assert all(abs(r.pagerank * 20_000 - 1) < 1e-4 for r in ranks)
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_tables_in_buckets_are_joined_where_they_are(spark):
+    links = spark.range(500).selectExpr("id % 7 AS node", "id AS via")
+    kept = materialize_by(links, "node")
+    assert sorted(kept.collect()) == sorted(links.collect())
+    few = spark.range(5).selectExpr("id AS node").hint("merge")
+    assert shuffles(kept.join(few, "node")) == 1
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("buckets_")]
