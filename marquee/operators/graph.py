@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from marquee.session import materialize, materialize_by
 
+BUSY_SHARE = 100_000  # a node with more than one in so many of all memberships is busy
+
 
 def _normalize(edges: DataFrame) -> DataFrame:
     """Undirected edges as (a, b) with a > b, self-loops dropped, each once."""
@@ -129,6 +131,34 @@ def sharing_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
     return pairs.unionByName(more).groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
 
 
+class GroupSums:
+    """Adds up a value of every node per group and hands the sums back to the groups' members, over and over.
+
+    The memberships are kept in buckets by group and, for most nodes, by node too, so a step shuffles values only.
+    Busy nodes, of which there are fewer than ``BUSY_SHARE``, often have most memberships; their values are
+    sent to all tasks instead of once per membership, which also keeps one task from holding all groups of a node.
+
+    Input: distinct (node, via) rows without nulls; more columns are dropped.
+    """
+
+    def __init__(self, memberships: DataFrame):
+        self.links = materialize_by(memberships.select("node", "via"), "via", "groups")
+        least = self.links.count() // BUSY_SHARE
+        self.busy = materialize(self.links.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max(least, 1)).select(
+            "node"), "groups")
+        self.calm_links = materialize_by(self.links.join(F.broadcast(self.busy), "node", "left_anti"), "node", "groups")
+        self.busy_links = materialize_by(self.links.join(F.broadcast(self.busy), "node", "left_semi"), "via", "groups")
+
+    def of_members(self, values: DataFrame, value: str) -> DataFrame:
+        """(node, part): for every membership the sum of ``value`` over the group's members; ``values`` has one row per node."""
+        values = values.select("node", F.col(value).alias("part"))
+        busy = F.broadcast(values.join(F.broadcast(self.busy), "node", "left_semi"))
+        calm_sums = self.calm_links.join(values, "node").groupBy("via").agg(F.sum("part").alias("calm"))
+        busy_sums = self.busy_links.join(busy, "node").groupBy("via").agg(F.sum("part").alias("busy"))
+        return self.links.join(calm_sums, "via", "left").join(busy_sums, "via", "left").select(
+            "node", (F.coalesce("calm", F.lit(0.0)) + F.coalesce("busy", F.lit(0.0))).alias("part"))
+
+
 def pagerank(memberships: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_iter: int = 300) -> DataFrame:
     """PageRank of the graph that links two nodes when they share a group, without building its links.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
-from marquee.session import materialize
+from marquee.operators.graph import GroupSums
+from marquee.session import materialize, materialize_by
 
 
 def person_rating_effects(title_ratings: DataFrame, title_principals: DataFrame, name_basics: DataFrame, penalty: float = 10.0,
@@ -25,20 +26,20 @@ def person_rating_effects(title_ratings: DataFrame, title_principals: DataFrame,
     credits = materialize(title_principals.select("tconst", "nconst").distinct().join(rated, "tconst"), "effects")
     mean = credits.select("tconst", "rating").distinct().agg(F.avg("rating")).first()[0] or 0.0
 
-    state = credits.groupBy("nconst").agg(F.count(F.lit(1)).alias("titles"), F.avg("rating").alias("mean_rating")).withColumns({
+    sums = GroupSums(credits.where("nconst IS NOT NULL").select(F.col("nconst").alias("node"), F.col("tconst").alias("via")))
+    state = credits.where("nconst IS NOT NULL").groupBy(F.col("nconst").alias("node")).agg(F.count(F.lit(1)).alias("titles"), F.avg("rating").alias("mean_rating")).withColumns({
         "scale": F.col("titles") + F.lit(penalty), "effect": F.lit(0.0), "rest": F.col("titles") * (F.col("mean_rating") - mean)})
-    state = materialize(state.withColumn("way", F.col("rest") / F.col("scale")), "effects")
+    state = materialize_by(state.withColumn("way", F.col("rest") / F.col("scale")), "node", "effects")
     for _ in range(max_steps):
-        titles = credits.join(state.select("nconst", "way"), "nconst").groupBy("tconst").agg(F.sum("way").alias("part"))
-        parts = credits.select("tconst", "nconst").join(titles, "tconst").groupBy("nconst").agg(F.sum("part").alias("part"))
+        parts = sums.of_members(state, "way").groupBy("node").agg(F.sum("part").alias("part"))
         seen = Observation()
-        state = materialize(state.join(parts, "nconst").withColumn("image", F.col("part") + penalty * F.col("way")).drop("part").observe(
+        state = materialize_by(state.join(parts, "node").withColumn("image", F.col("part") + penalty * F.col("way")).drop("part").observe(
             seen, F.sum(F.col("rest") ** 2).alias("left"), F.sum(F.col("way") * F.col("image")).alias("bend"),
             F.sum(F.col("rest") ** 2 / F.col("scale")).alias("now"), F.sum(F.col("rest") * F.col("image") / F.col("scale")).alias("mixed"),
-            F.sum(F.col("image") ** 2 / F.col("scale")).alias("square")), "effects")
+            F.sum(F.col("image") ** 2 / F.col("scale")).alias("square")), "node", "effects")
         m = seen.get
         if (m["left"] or 0.0) ** 0.5 <= penalty * 1e-6:
-            return state.join(name_basics.select("nconst", "primaryName"), "nconst", "left").select(
+            return state.withColumnRenamed("node", "nconst").join(name_basics.select("nconst", "primaryName"), "nconst", "left").select(
                 "nconst", "primaryName", "titles", "mean_rating", "effect")
         length = m["now"] / m["bend"]
         turn = 1 - (2 * length * m["mixed"] - length**2 * m["square"]) / m["now"]

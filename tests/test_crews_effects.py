@@ -1,11 +1,13 @@
 """Crews and rating effects against brute force.  All rows are made up."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from marquee.operators.graph import GroupSums
 from marquee.plans import effects, network
 
 
@@ -58,3 +60,14 @@ def test_nothing_rated_and_nobody_together(spark):
     ratings = spark.createDataFrame([("t1", None)], "tconst string, averageRating float")
     assert effects.person_rating_effects(ratings, nobody, spark.createDataFrame([], "nconst string, primaryName string")).count() == 0
     assert network.frequent_crews(nobody).count() == 0
+
+
+def test_sums_per_group_with_busy_members(spark):
+    links = [(n, v) for n in range(60) for v in range(40) if n == 0 or (n * v) % 11 == 3 or v == n]
+    sums = GroupSums(spark.createDataFrame(links, "node int, via int"))
+    total = Counter()
+    for n, v in links:
+        total[v] += n + 0.5
+    got = sums.of_members(spark.range(60).selectExpr("CAST(id AS int) AS node", "id + 0.5D AS way"), "way").collect()
+    assert sorted((r.node, r.part) for r in got) == sorted((n, total[v]) for n, v in links)
+    assert 0 < sums.calm_links.count() < len(links) == sums.calm_links.count() + sums.busy_links.count()
