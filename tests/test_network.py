@@ -144,3 +144,8 @@ def test_tables_in_buckets_are_joined_where_they_are(spark):
     few = spark.range(5).selectExpr("id AS node").hint("merge")
     assert shuffles(kept.join(few, "node")) == 1
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("buckets_")]
+
+
+def test_scores_stay_in_buckets_of_people(principals):
+    ranks = network.person_pagerank(principals.limit(300))
+    assert shuffles(ranks.groupBy("nconst").count()) == 0
