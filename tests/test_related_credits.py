@@ -29,6 +29,24 @@ def test_related_titles_equal_all_pairs(spark, monkeypatch, busy):
     assert set(map(tuple, found.collect())) == expected
 
 
+def test_related_titles_of_busy_people_are_not_all_compared(spark, monkeypatch):
+    written, write = [], related.materialize
+    monkeypatch.setattr(related, "materialize", lambda df, *parts: written.append(write(df, *parts)) or written[-1])
+
+    def run(titles):
+        draw = random.Random(5)
+        rows = [(f"t{i:04}", j, f"p{p:02}", None, None, None) for i in range(titles) for j, p in enumerate(draw.sample(range(12), 4))]
+        basics = spark.createDataFrame([(f"t{i:04}", None) for i in range(titles)], "tconst string, primaryTitle string")
+        written.clear()
+        found = set(map(tuple, related.related_titles(spark.createDataFrame(rows, PRINCIPALS), basics).collect()))
+        return found, sum(df.count() for df in written)
+
+    few, many = run(800), run(2400)
+    assert many[1] < 4 * few[1]
+    monkeypatch.setattr(related, "DEPTH", 2, raising=False)
+    assert run(800)[0] == few[0]
+
+
 def test_characters_are_read_strictly(spark):
     lists = ['["Self"]', '["Self", "Self"]', '["Dr. \\"No\\"", " caf\\u00e9 "]', "['Self']", '["a", 1]', '"Self"', "[]", "[", '["x"] y',
              '["\\ud83d\\ude00", "\\ud800"]', None, '["a", null]']
