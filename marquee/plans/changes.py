@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
-from marquee.plans.export import report_set
-from marquee.plans.refresh import merge_table
-from marquee.session import job_dir, materialize
+from marquee.plans.export import REPORT_COLUMNS, report_set
+from marquee.plans.refresh import both_versions
+from marquee.session import job_dir, materialize, materialize_by
+
+JOINED = ("title_basics", "title_ratings")  # tables that several reports join
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -32,10 +34,14 @@ def report_changes(tables: dict[str, DataFrame], delivery_lines: DataFrame, fold
     removed) and ``copies``.  Exact copies of a table's row are taken once on both sides.
     """
     spark = delivery_lines.sparkSession
-    merged = {t: merge_table(df, delivery_lines, t)[0].drop("change") for t, df in tables.items()}
+
+    def versions(table: str) -> DataFrame:
+        rows = both_versions(tables[table], delivery_lines, table).select(*REPORT_COLUMNS[table], "before", "after")
+        return materialize_by(rows, "tconst") if table in JOINED else materialize(rows)
+
     with ThreadPoolExecutor(max_workers=4) as pool:  # several reports read each table
-        new = dict(zip(merged, pool.map(materialize, merged.values())))
-        old = dict(zip(tables, pool.map(lambda df: materialize(df.distinct()), tables.values())))
+        both = dict(zip(tables, pool.map(versions, tables)))
+    old, new = ({t: df.where(version).drop("before", "after") for t, df in both.items()} for version in ("before", "after"))
     old_reports, new_reports = report_set(old), report_set(new)
     totals = {name: Observation() for name in old_reports}
 

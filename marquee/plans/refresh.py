@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -26,12 +26,8 @@ from marquee.sources.deliveries import well_formed_updates
 COMMIT = "number bigint, version string"
 
 
-def merge_table(base: DataFrame, delivery_lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """One table with its delivered rows merged in, and its malformed lines (path, line_no, reason).
-
-    The newest delivery of a key replaces the whole row: latest date folder, then arrival, path and line number.
-    ``change`` says what became of each row: kept, changed or inserted.  Exact copies in ``base`` are taken once.
-    """
+def _matched(base: DataFrame, delivery_lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of a table (_old) beside the newest delivery of their key (_new) and what it does to them (change); malformed lines."""
     names = schemas.TABLES[table].fieldNames()
     keys = ORDERED_KEYS.get(table, names[:1])
     values = [c for c in names if c not in keys]
@@ -40,12 +36,39 @@ def merge_table(base: DataFrame, delivery_lines: DataFrame, table: str) -> tuple
         lost = good.where(F.col(keys[1]).isNull()).select("path", "line_no", F.lit("bad_key").alias("reason"))
         good, bad = good.where(F.col(keys[1]).isNotNull()), bad.unionByName(lost)
     newest = good.groupBy(*keys).agg(F.max(F.struct("delivery_date", "received_at", "path", "line_no", *values)).alias("_new"))
-    old = base.select(*names).distinct().select(*keys, F.struct(*values).alias("_old"))
+    # Sent to their keys first, rows need not move again to drop copies and to meet their deliveries.
+    old = base.select(*names).repartition(*keys).distinct().select(*keys, F.struct(*values).alias("_old"))
     both = old.join(newest.select(*keys, F.struct(*[F.col(f"_new.{c}") for c in values]).alias("_new")), keys, "full")
     change = (F.when(F.col("_old").isNull(), "inserted").when(F.col("_new").isNull() | F.col("_new").eqNullSafe(F.col("_old")), "kept")
               .otherwise("changed"))
-    row = F.coalesce("_new", "_old")
-    return both.select(*[F.col(c) if c in keys else row[c].alias(c) for c in names], change.alias("change")), bad
+    return both.withColumn("change", change), bad
+
+
+def _columns(both: DataFrame, table: str, row: Column) -> list[Column]:
+    """The table's columns, those outside the key taken from ``row``."""
+    values = both.schema["_old"].dataType.names
+    return [row[c].alias(c) if c in values else F.col(c) for c in schemas.TABLES[table].fieldNames()]
+
+
+def merge_table(base: DataFrame, delivery_lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """One table with its delivered rows merged in, and its malformed lines (path, line_no, reason).
+
+    The newest delivery of a key replaces the whole row: latest date folder, then arrival, path and line number.
+    ``change`` says what became of each row: kept, changed or inserted.  Exact copies in ``base`` are taken once.
+    """
+    both, bad = _matched(base, delivery_lines, table)
+    return both.select(*_columns(both, table, F.coalesce("_new", "_old")), "change"), bad
+
+
+def both_versions(base: DataFrame, delivery_lines: DataFrame, table: str) -> DataFrame:
+    """The rows of a table before and after ``merge_table``; ``before`` and ``after`` say which of the two have a row."""
+    both, _ = _matched(base, delivery_lines, table)
+    versions = F.expr("""CASE change
+        WHEN 'kept' THEN array(named_struct('row', _old, 'before', true, 'after', true))
+        WHEN 'inserted' THEN array(named_struct('row', _new, 'before', false, 'after', true))
+        ELSE array(named_struct('row', _old, 'before', true, 'after', false),
+                   named_struct('row', _new, 'before', false, 'after', true)) END""")
+    return both.withColumn("_v", F.explode(versions)).select(*_columns(both, table, F.col("_v.row")), "_v.before", "_v.after")
 
 
 def _newest_version(spark: SparkSession, catalog_dir: str) -> tuple[int, str | None]:

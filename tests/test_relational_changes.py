@@ -53,6 +53,21 @@ def test_changes_equal_a_comparison_of_both_results(spark, data_root, tmp_path):
     assert any(added for _, _, added, _ in found.values())
 
 
+def test_both_versions_of_a_table_are_written_as_one(spark, data_root, tmp_path, monkeypatch):
+    written = []
+    for name in ("materialize", "materialize_by"):
+        def write(df, *parts, _write=getattr(changes, name, None)):
+            table = _write(df, *parts)
+            written.append(table)
+            return table
+        monkeypatch.setattr(changes, name, write, raising=False)
+    c = Catalog(spark, f"{data_root}/sf0.001")
+    tables = c.bind_all()
+    changes.report_changes(tables, c.delivery_lines, str(tmp_path))
+    changed = sum(refresh.merge_table(df, c.delivery_lines, t)[0].where("change != 'kept'").count() for t, df in tables.items())
+    assert sum(df.count() for df in written) <= sum(df.distinct().count() for df in tables.values()) + changed
+
+
 def test_no_deliveries_change_nothing(spark, data_root, tmp_path):
     c = Catalog(spark, f"{data_root}/odd")
     out = changes.report_changes(c.bind_all(), c.delivery_lines.limit(0), str(tmp_path)).collect()
