@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from marquee.operators import groups
 from marquee.operators.graph import GroupSums
 from marquee.plans import effects, network
 
@@ -38,6 +39,17 @@ def test_crews_equal_all_intersections(spark, min_people, min_titles):
     assert len(found) == len(set(found)) and set(found) == expected and len(expected) > 10
 
 
+@pytest.mark.parametrize("large", [3, 100])
+def test_guests_take_no_part_in_the_search_for_crews(spark, monkeypatch, large):
+    written, write = [], groups.materialize
+    monkeypatch.setattr(groups, "materialize", lambda df, *parts: written.append(write(df, *parts)) or written[-1])
+    monkeypatch.setattr(groups, "LARGE", large, raising=False)
+    cast = {f"t{i}": {"r0", "r1", "r2", f"guest{i}"} for i in range(20)}
+    assert [tuple(r) for r in network.frequent_crews(principals(spark, cast)).collect()] == [(["r0", "r1", "r2"], 3, 20)]
+    counted = [df for df in written if "left" in df.columns and "node" in df.columns]
+    assert counted and all(df.where("node LIKE 'guest%'").isEmpty() for df in counted)
+
+
 def test_effects_equal_the_dense_solution(spark):
     cast = casts(5, 80, 15)
     draw = random.Random(5)
