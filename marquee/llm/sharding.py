@@ -52,12 +52,8 @@ def measured(documents: DataFrame, *carried: str) -> DataFrame:
                             F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_key"), *carried)
 
 
-def place_on_curve(rows: DataFrame, shards: int = 16) -> DataFrame:
-    """Adds ``shard`` and ``slot`` (place in the shard, from 0 without gaps) to rows that ``measured`` makes.
-
-    Shards' row counts differ by at most one.  Rows of equal text take the smallest language and source among
-    them, so they stay side by side.  Null counts as a category of its own and a null text as an empty one.
-    """
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Adds ``_row``, the place in the order of the curve from 0 on, and ``_all``, the number of rows, to rows that ``measured`` makes."""
     text = ["size", "text_crc32", "text_key"]
     groups = rows.groupBy(*text).agg(F.min("lang").alias("_lang"), F.min("source").alias("_source"))
     for column in ("_lang", "_source"):
@@ -66,32 +62,51 @@ def place_on_curve(rows: DataFrame, shards: int = 16) -> DataFrame:
     groups = groups.withColumn("_size_step", F.least(F.floor(F.log2("size")), F.lit((1 << BITS) - 1)))
     groups = materialize(groups.select(*text, hilbert_index(["_size_step", "_lang_step", "_source_step"]).alias("_place")))
 
-    order = ["_place", "text_key", "doc_id"]
+    order = ["_place", "text_key", "doc_id", "lang", "source"]  # rows alike in all of these are neighbours
     ordered = materialize(rows.join(groups, text).repartitionByRange(*order).sortWithinPartitions(*order).withColumns({
         "_part": F.spark_partition_id(),
         "_at": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))}))
     parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = materialize(parts.select("_part", before.alias("_before"), F.sum("_n").over(Window.partitionBy()).alias("_all")))
-    numbered = ordered.join(F.broadcast(parts), "_part").withColumn("_row", F.col("_before") + F.col("_at"))  # a row per partition
-    numbered = numbered.withColumn("shard", F.expr(f"CAST(_row * {shards} div _all AS INT)"))
-    first = F.expr(f"(shard * _all + {shards - 1}) div {shards}")
-    return numbered.withColumn("slot", F.col("_row") - first).drop("_part", "_at", "_before", "_all", "_row", "_place")
+    return ordered.join(F.broadcast(parts), "_part").withColumn(  # a row per partition
+        "_row", F.col("_before") + F.col("_at")).drop("_part", "_at", "_before", "_place")
+
+
+def _cut(shards: int) -> list[Column]:
+    """``shard`` and ``slot`` of rows with ``_row`` and ``_all``."""
+    shard = f"CAST(_row * {shards} div _all AS INT)"
+    return [F.expr(shard).alias("shard"), F.expr(f"_row - ({shard} * _all + {shards - 1}) div {shards}").alias("slot")]
+
+
+def place_on_curve(rows: DataFrame, shards: int = 16) -> DataFrame:
+    """Adds ``shard`` and ``slot`` (place in the shard, from 0 without gaps) to rows that ``measured`` makes.
+
+    Shards' row counts differ by at most one.  Rows of equal text take the smallest language and source among
+    them, so they stay side by side.  Null counts as a category of its own and a null text as an empty one.
+    """
+    return _in_order(rows).select(*rows.columns, *_cut(shards))
 
 
 def hilbert_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
     """Assign every row to one of ``shards`` shards whose row counts differ by at most one.
 
     Needs doc_id, text, lang and source.  Returns the rows with all their columns, and ``shard`` and ``slot`` as
-    ``place_on_curve`` gives them; columns of these two names are replaced.
+    ``place_on_curve`` gives them; columns of these two names are replaced.  The rows are read twice, so
+    ``documents`` must give the same ones each time, as a table does.
     """
-    # Rows get a number and are written, so that only slim rows are put in order and texts move once.
-    rows = materialize(documents.drop("shard", "slot").select(
-        F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
-    slim = rows.select("row", *[f"document.{c}" for c in ("doc_id", "text", "lang", "source")])
-    places = materialize_only(documents.sparkSession, lambda: place_on_curve(
-        materialize(measured(slim, "row")), shards).select("row", "shard", "slot"))
-    return rows.join(places, "row").select("document.*", "shard", "slot")
+    # Only slim rows are put in order.  Texts move once, to meet their places, and are not copied before.  Rows alike in
+    # all that decides their place are neighbours there, so they share a key and take the places from their first one on.
+    known = ["doc_id", "lang", "source"]
+    keys = [F.xxhash64(F.lit(seed), F.coalesce("text", F.lit("")), *known, *map(F.isnull, known)).alias(name)
+            for seed, name in enumerate(("_key", "_check"))]
+    slim = documents.select("text", *known, *keys)
+    places = materialize_only(documents.sparkSession, lambda: _in_order(materialize(measured(slim, "_key", "_check"))).groupBy(
+        "_key", "_check").agg(F.min("_row").alias("_first"), F.first("_all").alias("_all")))
+    alike = Window.partitionBy("_key", "_check").orderBy("_check")
+    rows = documents.drop("shard", "slot").select(F.struct("*").alias("document"), *keys).withColumn("_nth", F.row_number().over(alike))
+    return rows.join(places, ["_key", "_check"]).withColumn("_row", F.col("_first") + F.col("_nth") - 1).select(
+        "document.*", *_cut(shards))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

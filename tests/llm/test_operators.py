@@ -277,6 +277,22 @@ def test_shards_keep_columns_of_any_name(docs):
     assert {tuple(r) for r in got.select("size", "text_key", "row", "_place").collect()} == {(1, 1, 1, 1)}
 
 
+def test_rows_alike_share_out_their_places(spark):
+    rows = [(i % 3 or None, [None, "", "a b"][i % 5 % 3], "xy"[i % 2], None) for i in range(300)] + [(None, "a b", None, "x")] * 40
+    got = sharding.hilbert_shards(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").repartition(5), 7).collect()
+    assert sorted(map(str, (tuple(r)[:-2] for r in got))) == sorted(map(str, rows))
+    sizes = [sum(r.shard == s for r in got) for s in range(7)]
+    assert max(sizes) - min(sizes) <= 1
+    assert sorted((r.shard, r.slot) for r in got) == [(s, slot) for s, n in enumerate(sizes) for slot in range(n)]
+
+
+def test_texts_are_not_copied_before_they_are_sharded(docs, monkeypatch):
+    written, write = [], sharding.materialize
+    monkeypatch.setattr(sharding, "materialize", lambda df: written.append(set(df.columns)) or write(df))
+    assert sharding.hilbert_shards(docs, 4).count() == docs.count()
+    assert written and not any(columns & {"text", "document"} for columns in written)
+
+
 def test_planted_passages_are_found(spark):
     rng = random.Random(4)
     items = [(i, prose(rng, 20 + i)) for i in range(6)] + [(6, "too short"), (7, None)]
