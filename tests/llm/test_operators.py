@@ -197,6 +197,24 @@ def test_words_below_the_commonest_have_classes_of_their_own(spark):
     assert right > wrong + 5
 
 
+def test_neighbours_are_counted_in_few_rows():
+    rng = np.random.default_rng(3)
+    units = 150_000
+    before, unit = rng.integers(0, units, (2, 40_000))
+    follows, n = np.unique(before * units + unit, return_counts=True)
+    rows = class_lm._both_ways(follows, n, units)
+    assert rows.num_rows < 400  # not one per unit: there are tens of thousands
+    once = {(u, b): c for b, u, c in zip((follows // units).tolist(), (follows % units).tolist(), n.tolist())}
+    want = {**once, **{(b, units + u): c for (u, b), c in once.items()}}
+    for times, batches in ((1, [rows]), (2, class_lm._merge_neighbours([pa.concat_batches([rows, rows]).take(
+            pa.array(np.argsort(np.tile(rows["start"].to_numpy(), 2))))]))):
+        got = {}
+        for pair, count in class_lm._pairs(batches):
+            for u, near, c in zip(*(x.tolist() for x in class_lm._unpaired(pair)), count.tolist()):
+                got[u, near] = got.get((u, near), 0) + c
+        assert got == {pair: times * c for pair, c in want.items()}
+
+
 def test_exchange_finds_planted_classes():
     pairs = np.zeros((40, 40))
     pairs[:20, 20:] = pairs[20:, :20] = 10  # two kinds of words that alternate
