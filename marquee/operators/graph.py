@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.session import materialize, materialize_by
 
+LARGE = 100  # nodes that a group may have before some of its pairs are looked up instead of formed
 BUSY_SHARE = 100_000  # a node with more than one in so many of all memberships is busy
 
 
@@ -102,33 +103,43 @@ def bfs_hops(bipartite: DataFrame, source: str, node: str = "nconst", via: str =
     return visited.select(F.col("n").alias(node), F.col("hops").cast("int").alias("hops"))
 
 
-def sharing_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs of nodes that are together in at least ``min_shared`` groups, without forming every pair of a group.
+def sharing_pairs(memberships: DataFrame, min_shared: int, every_group: bool = False) -> DataFrame:
+    """Pairs of nodes that are together in at least ``min_shared`` groups, without forming every pair of a large group.
 
-    Each node's ``min_shared - 1`` largest groups are set aside.  With all groups
-    in one order of size, the smallest group that such a pair shares is followed by
-    ``min_shared - 1`` more shared ones, so neither node has set it aside: pairs are
+    Groups of up to ``LARGE`` nodes form all their pairs.  Of the larger ones, each node's ``min_shared - 1``
+    largest are set aside.  With all groups in one order of size, the smallest group that such a pair shares is
+    followed by ``min_shared - 1`` more shared ones, so neither node has set it aside: pairs are
     formed only in groups that both have kept.  The groups set aside are then looked
     up for those pairs alone.  A huge group forms pairs only of nodes that are
     in still larger ones.
 
-    Input: distinct (node, via) rows without nulls.  Output: a, b (a < b), shared.
+    Input: distinct (node, via) rows without nulls.  Output: a, b (a < b), shared; with ``every_group`` a row
+    for each group that a pair shares, named by ``via``.
     """
-    sizes = materialize(memberships.groupBy("via").agg(F.count(F.lit(1)).alias("size")), "groups")
-    largest = Window.partitionBy("node").orderBy(F.desc("size"), F.desc("via"))
-    aside = materialize(memberships.join(sizes, "via").withColumn("place", F.row_number().over(largest)).where(
-        F.col("place") < min_shared).groupBy("node").agg(F.collect_list("via").alias("aside")), "groups")
-    kept = memberships.join(aside.select("node", F.explode("aside").alias("via")), ["node", "via"], "left_anti")
-    pairs = kept.withColumnRenamed("node", "a").join(kept.withColumnRenamed("node", "b"), "via").where("a < b").groupBy(
-        "a", "b").agg(F.count(F.lit(1)).alias("shared"))
-    pairs = materialize(pairs, "pairs")
-    lookups = pairs.join(aside.select(F.col("node").alias("a"), F.col("aside").alias("of_a")), "a", "left").join(
-        aside.select(F.col("node").alias("b"), F.col("aside").alias("of_b")), "b", "left").select("a", "b", F.explode(F.expr(
-            "concat(transform(coalesce(of_a, array()), v -> struct(b AS node, v AS via)), "
-            "transform(array_except(coalesce(of_b, array()), coalesce(of_a, array())), v -> struct(a AS node, v AS via)))")).alias("at"))
-    more = lookups.select("a", "b", "at.*").join(memberships, ["node", "via"], "left_semi").select(
-        "a", "b", F.lit(1).cast("bigint").alias("shared"))
-    return pairs.unionByName(more).groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
+    large = materialize(memberships.groupBy("via").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > LARGE), "groups")
+    some_large, kept = not large.isEmpty(), memberships
+    if some_large:
+        largest = Window.partitionBy("node").orderBy(F.desc("size"), F.desc("via"))
+        aside = materialize(memberships.join(large, "via").withColumn("place", F.row_number().over(largest)).where(
+            F.col("place") < min_shared).groupBy("node").agg(F.collect_list("via").alias("aside")), "groups")
+        kept = memberships.join(aside.select("node", F.explode("aside").alias("via")), ["node", "via"], "left_anti")
+    pairs = kept.withColumnRenamed("node", "a").join(kept.withColumnRenamed("node", "b"), "via").where("a < b").select("a", "b", "via")
+    if not every_group:
+        pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    if some_large:
+        pairs = materialize(pairs, "pairs")
+        met = pairs.select("a", "b").distinct() if every_group else pairs
+        lookups = met.join(aside.select(F.col("node").alias("a"), F.col("aside").alias("of_a")), "a", "left").join(
+            aside.select(F.col("node").alias("b"), F.col("aside").alias("of_b")), "b", "left").select("a", "b", F.explode(F.expr(
+                "concat(transform(coalesce(of_a, array()), v -> struct(b AS node, v AS via)), "
+                "transform(array_except(coalesce(of_b, array()), coalesce(of_a, array())), v -> struct(a AS node, v AS via)))")).alias("at"))
+        more = lookups.select("a", "b", "at.*").join(memberships, ["node", "via"], "left_semi").withColumn("shared", F.lit(1).cast("bigint"))
+        pairs = pairs.unionByName(more.select(pairs.columns))
+        if not every_group:
+            pairs = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    if every_group:
+        pairs = pairs.withColumn("shared", F.count(F.lit(1)).over(Window.partitionBy("a", "b")))
+    return pairs.where(F.col("shared") >= min_shared)
 
 
 class GroupSums:

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.graph import sharing_pairs
 from marquee.session import materialize, materialize_by
 
-LARGE = 100  # nodes that a group may have before its pairs are looked up instead of formed
-
 
 def closed_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     """Every set of two or more nodes that shares at least ``min_shared`` groups and that no node can join without losing one.
@@ -23,32 +21,25 @@ def closed_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
 
     Input: distinct (node, via) rows without nulls.  Output: people (sorted array), shared.
     """
-    name = F.struct(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("via")).alias("x"),
-                    F.bit_xor(F.xxhash64(F.lit("second"), "via")).alias("y"))
-    pairs = materialize(sharing_pairs(memberships, min_shared).select(F.col("a").alias("first"), F.col("b").alias("node")), "sets")
-    # Groups that a pair shares: small groups form their pairs, and in large ones only the pairs wanted are looked up.
-    large = materialize(memberships.groupBy("via").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGE).select("via"), "sets")
-    small = materialize_by(memberships.join(large, "via", "left_anti").select("node", "via"), "via", "sets")
-    together = small.withColumnRenamed("node", "first").join(small, "via").where("first < node").join(pairs, ["first", "node"], "left_semi")
-    rest = materialize(memberships.join(large, "via", "left_semi").select("node", "via"), "sets")
-    looked_up = pairs.join(rest.withColumnRenamed("node", "first"), "first").join(rest, ["node", "via"], "left_semi")
-    shared = materialize(together.unionByName(looked_up), "sets")
+    parts = {"n": F.count(F.lit(1)), "x": F.bit_xor(F.xxhash64("via")), "y": F.bit_xor(F.xxhash64(F.lit("second"), "via"))}
+    name = F.struct(*[part.alias(c) for c, part in parts.items()])
+    name_of_pair = F.struct(*[part.over(Window.partitionBy("a", "b")).alias(c) for c, part in parts.items()])
+    shared = materialize(sharing_pairs(memberships, min_shared, every_group=True).select("a", "b", "via", name_of_pair.alias("set")), "sets")
     # Only nodes of such pairs can be in a set.  They are kept by group, so that steps move sets only.
-    members = materialize_by(shared.groupBy("via").agg(F.array_union(F.collect_set("first"), F.collect_set("node")).alias("nodes")), "via", "sets")
-    named = shared.groupBy("first", "node").agg(name.alias("set")).groupBy("set").agg(F.min(F.struct("first", "node")).alias("pair"))
-    groups = materialize(named.select("set", "pair.*").join(shared, ["first", "node"]).select("set", "via"), "sets")
+    members = materialize_by(shared.groupBy("via").agg(F.array_union(F.collect_set("a"), F.collect_set("b")).alias("nodes")), "via", "sets")
+    groups = materialize(shared.select("set", "via").distinct(), "sets")
 
-    seen, found = [groups.select("set").distinct()], []
+    found = []
     while True:
         # A set's groups are brought together before their nodes are counted, which are many more.
         met = groups.join(members, "via").repartition("set").select("set", "via", F.explode("nodes").alias("node"))
         counts = materialize(met.groupBy("set", "node").agg(name.alias("left")).where(F.col("left.n") >= min_shared), "sets")
-        found.append(counts.where("left = set").groupBy("set").agg(F.array_sort(F.collect_list("node")).alias("people")))
+        found.append(materialize(counts.where("left = set").groupBy("set").agg(F.array_sort(F.collect_list("node")).alias("people")), "sets"))
+        seen = reduce(DataFrame.unionByName, found)
         after = counts.where("left != set").groupBy("left").agg(
             F.min(F.struct("set", "node")).alias("origin"))
-        after = materialize(after.join(reduce(DataFrame.unionByName, seen).select(F.col("set").alias("left")), "left", "left_anti"), "sets")
+        after = materialize(after.join(seen.select(F.col("set").alias("left")), "left", "left_anti"), "sets")
         if after.isEmpty():
-            return reduce(DataFrame.unionByName, found).select("people", F.col("set.n").alias("shared"))
-        seen.append(after.select(F.col("left").alias("set")))
+            return seen.select("people", F.col("set.n").alias("shared"))
         groups = materialize(after.select("left", "origin.*").join(groups, "set").join(members, "via").where(
             "array_contains(nodes, node)").select(F.col("left").alias("set"), "via"), "sets")

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from marquee.operators import groups
+from marquee.operators import graph, groups
 from marquee.operators.graph import GroupSums
 from marquee.plans import effects, network
 
@@ -43,13 +43,33 @@ def test_crews_equal_all_intersections(spark, min_people, min_titles):
 def test_guests_take_no_part_in_the_search_for_crews(spark, monkeypatch, large):
     written, write = [], groups.materialize
     monkeypatch.setattr(groups, "materialize", lambda df, *parts: written.append(write(df, *parts)) or written[-1])
-    monkeypatch.setattr(groups, "LARGE", large, raising=False)
+    monkeypatch.setattr(graph, "LARGE", large)
     cast = {f"t{i}": {"r0", "r1", "r2", f"guest{i}"} for i in range(20)}
     assert [tuple(r) for r in network.frequent_crews(principals(spark, cast)).collect()] == [(["r0", "r1", "r2"], 3, 20)]
     counted = [df for df in written if "left" in df.columns and "node" in df.columns]
     assert counted and all(df.where("node LIKE 'guest%'").isEmpty() for df in counted)
 
 
+@pytest.mark.parametrize("large", [3, 100])
+def test_pairs_name_every_group_that_they_share(spark, monkeypatch, large):
+    monkeypatch.setattr(graph, "LARGE", large)
+    cast = casts(7, 40, 9)
+    links = spark.createDataFrame([(p, t) for t, ps in cast.items() for p in ps], "node string, via string")
+    shared = {pair: {t for t, ps in cast.items() if ps >= {*pair}} for pair in combinations(sorted({p for ps in cast.values() for p in ps}), 2)}
+    frequent = {pair: titles for pair, titles in shared.items() if len(titles) >= 3}
+    rows = graph.sharing_pairs(links, 3, every_group=True).collect()
+    assert sorted((r.a, r.b, r.via, r.shared) for r in rows) == sorted((*pair, t, len(ts)) for pair, ts in frequent.items() for t in ts)
+    assert {(r.a, r.b): r.shared for r in graph.sharing_pairs(links, 3).collect()} == {pair: len(ts) for pair, ts in frequent.items()}
+
+
+def test_search_for_crews_reads_the_credits_twice(spark):
+    links = [(p, t) for t, ps in casts(3, 45, 9).items() for p in ps]
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(links, 2).map(lambda link: read.add(1) or link)
+    assert groups.closed_sets(spark.createDataFrame(rows, "node string, via string"), 3).count() > 10
+    assert read.value <= 2 * len(links)
+
+
 def test_effects_equal_the_dense_solution(spark):
     cast = casts(5, 80, 15)
     draw = random.Random(5)
