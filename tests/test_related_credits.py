@@ -6,6 +6,7 @@ import unicodedata
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import credits, related, search
 
@@ -142,6 +143,14 @@ def test_suggestions_of_names_in_many_tasks(spark, monkeypatch):
     assert len(rows) == len(set(rows)) and set(rows) == expected
 
 
+def test_tasks_hold_less_when_names_are_long(spark):
+    names = [(f"t{i:03}", f"{i:03}" + "x" * 797, None) for i in range(300)]  # made up: 240,000 beginnings beside 800 letters each
+    akas, ratings = spark.createDataFrame([], "titleId string, title string"), spark.createDataFrame([], "tconst string, numVotes int")
+    found = search.title_suggestions(spark.createDataFrame(names, "tconst string, primaryTitle string, originalTitle string"), akas, ratings)
+    sizes = found.groupBy(F.spark_partition_id()).agg(F.sum(F.length("prefix") + F.length("primaryTitle"))).collect()
+    assert len(sizes) > 1 and max(size for _, size in sizes) < 200_000_000
+
+
 def test_neighbours_in_the_alphabet_lie_in_one_folder(spark, titles, tmp_path):
     search.write_suggestion_index(search.title_suggestions(*titles).where("prefix LIKE 'xx%'"), str(tmp_path))
     assert len(list(tmp_path.glob("bucket=*"))) == 1
