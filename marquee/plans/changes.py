@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
-from marquee.plans.export import REPORT_COLUMNS, report_set
+from marquee.plans.export import REPORT_COLUMNS, REPORT_ROWS, report_set
 from marquee.plans.refresh import both_versions
 from marquee.session import job_dir, materialize, materialize_by
 
@@ -36,7 +36,8 @@ def report_changes(tables: dict[str, DataFrame], delivery_lines: DataFrame, fold
     spark = delivery_lines.sparkSession
 
     def versions(table: str) -> DataFrame:
-        rows = both_versions(tables[table], delivery_lines, table).select(*REPORT_COLUMNS[table], "before", "after")
+        rows = both_versions(tables[table], delivery_lines, table).where(REPORT_ROWS.get(table, "true")).select(
+            *REPORT_COLUMNS[table], "before", "after")
         return materialize_by(rows, "tconst") if table in JOINED else materialize(rows)
 
     with ThreadPoolExecutor(max_workers=4) as pool:  # several reports read each table

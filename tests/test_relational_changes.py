@@ -68,6 +68,17 @@ def test_both_versions_of_a_table_are_written_as_one(spark, data_root, tmp_path,
     assert sum(df.count() for df in written) <= sum(df.distinct().count() for df in tables.values()) + changed
 
 
+def test_rows_that_no_report_reads_are_not_kept(spark, data_root, tmp_path, monkeypatch):
+    written, write = [], changes.materialize
+    monkeypatch.setattr(changes, "materialize", lambda df, *parts: written.append(write(df, *parts)) or written[-1])
+    c = Catalog(spark, f"{data_root}/sf0.001")
+    tables = c.bind_all()
+    changes.report_changes(tables, c.delivery_lines, str(tmp_path))
+    for column, unread in (("category", "category != 'composer'"), ("region", "region IS NULL"), ("episodeNumber", "episodeNumber IS NULL")):
+        kept = next(df for df in written if column in df.columns)
+        assert kept.where(unread).isEmpty() and not kept.isEmpty()
+
+
 def test_no_deliveries_change_nothing(spark, data_root, tmp_path):
     c = Catalog(spark, f"{data_root}/odd")
     out = changes.report_changes(c.bind_all(), c.delivery_lines.limit(0), str(tmp_path)).collect()
